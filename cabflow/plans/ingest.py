@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.columns import to_timestamp_ntz, to_whole_int
-from cabflow.operators import quality
+from cabflow.operators import quality, reports
 from cabflow.operators.canonical import fill_numeric_nulls, lowercase_columns
 from cabflow.operators.topk import head_sample
 from cabflow.plans.canonical_sql import (
@@ -95,6 +95,11 @@ def top_quality_issues(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return quality.top_quality_issues(quality_rates(spark, root), k)
 
 
+def clean_trips_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trips per service, pickup year and month: the cleaned monthly volume."""
+    return reports.trips_per_month(clean_trips(spark, root))
+
+
 def first_trips_by_time(spark: SparkSession, root: str, service: str = "yellow",
                         n: int = 1000) -> DataFrame:
     """The earliest n clean trips of a service, ordered by every canonical column."""
@@ -229,3 +234,8 @@ WHERE position <= 1000
 """
 
 YELLOW_PREPROCESS_SQL = YELLOW_PREPROCESSED_SQL
+
+CLEAN_TRIPS_PER_MONTH_SQL = f"""
+SELECT service, year, CAST(month(pickup_datetime) AS INTEGER) AS month, count(*) AS trip_count
+FROM ({CLEAN_TRIPS_SQL}) GROUP BY ALL
+"""

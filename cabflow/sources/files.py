@@ -68,27 +68,29 @@ def file_name_year(path: str) -> int | None:
     return int(m.group(2)) if m else None
 
 
-def _check_footers(batches):
+def _footer_status(path: str, size: int) -> tuple:
+    """(path, size, status, rows, schema, detail) of one file."""
     import pyarrow.parquet as pq
 
+    if size == 0:
+        return (path, size, "empty", 0, None, "zero-byte file")
+    try:
+        fs, inner, _ = filesystem(path)
+        with fs.open_input_file(inner) as fh:
+            meta = pq.read_metadata(fh)
+        schema = meta.schema.to_arrow_schema()
+        text = "|".join(f"{f.name}:{f.type}" for f in schema)
+        status = "ok" if meta.num_rows > 0 else "empty"
+        return (path, size, status, meta.num_rows, text, None if status == "ok" else "no rows")
+    except Exception as exc:  # an unreadable footer is reported, not raised
+        return (path, size, "unreadable", None, None, str(exc)[:500])
+
+
+def _check_footers(batches):
     for pdf in batches:
-        rows = []
-        for path, size in zip(pdf["path"], pdf["size"]):
-            if size == 0:
-                rows.append((path, size, "empty", 0, None, "zero-byte file"))
-                continue
-            try:
-                fs, inner, _ = filesystem(path)
-                with fs.open_input_file(inner) as fh:
-                    meta = pq.read_metadata(fh)
-                schema = meta.schema.to_arrow_schema()
-                text = "|".join(f"{f.name}:{f.type}" for f in schema)
-                status = "ok" if meta.num_rows > 0 else "empty"
-                rows.append((path, size, status, meta.num_rows, text,
-                             None if status == "ok" else "no rows"))
-            except Exception as exc:  # any unreadable footer is reported, not raised
-                rows.append((path, size, "unreadable", None, None, str(exc)[:500]))
-        yield pd.DataFrame(rows, columns=["path", "size", "status", "rows", "schema", "detail"])
+        rows = [_footer_status(p, int(s)) for p, s in zip(pdf["path"], pdf["size"])]
+        out = pd.DataFrame(rows, columns=["path", "size", "status", "rows", "schema", "detail"])
+        yield out.astype({"rows": "Int64"})
 
 
 def check_footers(spark: SparkSession, files: list[tuple[str, int]],
@@ -99,9 +101,7 @@ def check_footers(spark: SparkSession, files: list[tuple[str, int]],
     kilobytes each); a long one is spread over the executors.
     """
     if len(files) <= local_limit:
-        pdf = pd.DataFrame(files, columns=["path", "size"])
-        checked = pd.concat(list(_check_footers([pdf])), ignore_index=True)
-        return spark.createDataFrame(checked.astype(object).where(checked.notna(), None), FOOTER_SCHEMA)
+        return spark.createDataFrame([_footer_status(p, s) for p, s in files], FOOTER_SCHEMA)
     listing = spark.createDataFrame(files, "path string, size long")
     slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
     return listing.repartition(slices).mapInPandas(_check_footers, FOOTER_SCHEMA)
