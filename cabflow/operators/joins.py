@@ -1,0 +1,20 @@
+"""Join helpers for small dimensions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are shipped to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Marks ``df`` for broadcast after checking that it has at most ``max_rows`` rows.
+
+    Dimensions keyed by date, zone or category are small by nature, but the
+    check keeps a join correct and scalable if one is not: above the limit
+    the join falls back to a shuffle join.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df

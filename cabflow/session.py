@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -40,13 +41,27 @@ def build_session(app_name: str = "cabflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names, or an error."""
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the cluster names.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``).
+    A local session without one, such as a test run, gets a scratch folder
+    of its own, created once per session.
+    """
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "no shared folder for stored datasets: set spark.checkpoint.dir "
-            f"or {OUTPUT_DIR_KEY} on the session")
+        if not _is_local(spark):
+            raise RuntimeError(
+                "no shared folder for stored datasets: set spark.checkpoint.dir "
+                f"or {OUTPUT_DIR_KEY} on the session")
+        value = tempfile.mkdtemp(prefix="cabflow-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
