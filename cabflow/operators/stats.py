@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from cabflow.session import ship_package
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -75,6 +76,7 @@ def correlation_test(df: DataFrame, keys: list[str], x: str, y: str, min_n: int
     Rows where either value is NULL are left out. r and p are NULL when
     n < ``min_n`` or either series is constant; p is 0 when |r| = 1.
     """
+    ship_package(df.sparkSession)
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     agg = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_days"), pearson(F.col(x), F.col(y)).alias("r"))
     r = F.when(F.col("n_days") >= min_n, F.col("r"))

@@ -95,3 +95,28 @@ def dataset_path(spark: SparkSession, tables_root: str, name: str) -> str:
     re-run overwrites the same partitions instead of adding rows.
     """
     return f"{output_root(spark)}/{source_tag(tables_root)}/{name}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (footer checks, keyed state, the
+    t-distribution) need the package there. When it is not installed on the
+    cluster, a zip of it is added to the session once with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_cabflow_shipped", False):
+        return
+    import zipfile
+
+    import cabflow
+    pkg_dir = os.path.dirname(os.path.abspath(cabflow.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="cabflow-pyfiles-"), "cabflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    sc._cabflow_shipped = True

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from cabflow.schema import SOURCE_FILE_PATTERN
 from cabflow.sources.catalog import filesystem
+from cabflow.session import ship_package
 
 FOOTER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -102,6 +103,7 @@ def check_footers(spark: SparkSession, files: list[tuple[str, int]],
     """
     if len(files) <= local_limit:
         return spark.createDataFrame([_footer_status(p, s) for p, s in files], FOOTER_SCHEMA)
+    ship_package(spark)
     listing = spark.createDataFrame(files, "path string, size long")
     slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
     return listing.repartition(slices).mapInPandas(_check_footers, FOOTER_SCHEMA)
