@@ -169,14 +169,23 @@ def fit_linear_scores(df: DataFrame, n_features: int) -> dict:
 
 
 def fit_boosted(train: DataFrame, depth: int = 5, rounds: int = 100, rate: float = 0.1):
-    """Squared-error boosted trees; at most ``rounds`` rounds, stopped early on a validation slice."""
-    tagged = validation_slice(train)
-    n = tagged.count()
-    gbt = GBTRegressor(featuresCol="features", labelCol="trip_count", maxIter=rounds, stepSize=rate,
-                       maxDepth=depth, lossType="squared", maxBins=64, seed=42,
-                       minInstancesPerNode=max(1, n // 20),
-                       validationIndicatorCol="_val", validationTol=0.001)
-    return gbt.fit(tagged)
+    """Squared-error boosted trees; at most ``rounds`` rounds, stopped early on a validation slice.
+
+    Without rows on both sides of the validation slice the trees are fitted
+    on all train rows for the full number of rounds.
+    """
+    tagged = validation_slice(train).cache()
+    counts = {r["_val"]: r["count"] for r in tagged.groupBy("_val").count().collect()}
+    n = sum(counts.values())
+    params = dict(featuresCol="features", labelCol="trip_count", maxIter=rounds, stepSize=rate,
+                  maxDepth=depth, lossType="squared", maxBins=64, seed=42,
+                  minInstancesPerNode=max(1, n // 20))
+    if counts.get(True) and counts.get(False):
+        model = GBTRegressor(validationIndicatorCol="_val", validationTol=0.001, **params).fit(tagged)
+    else:
+        model = GBTRegressor(**params).fit(tagged)
+    tagged.unpersist()
+    return model
 
 
 def _vectors(df: DataFrame, kind: str) -> DataFrame:

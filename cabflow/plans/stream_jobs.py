@@ -111,10 +111,13 @@ def _csv_writer(df: DataFrame, key: str):
               .option("timestampNTZFormat", TIMESTAMP_FORMAT).partitionBy(key).outputMode("append"))
 
 
-def _read_csv(spark, path, schema: T.StructType) -> DataFrame:
-    back = (spark.read.schema(schema).option("header", "true")
-                 .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))
-    return back.select(*[f.name for f in schema.fields])
+def _read_csv(spark, path, schema: T.StructType, key: str) -> DataFrame:
+    """Reads a per-key CSV folder; the key comes back from the partition folders."""
+    data = T.StructType([f for f in schema.fields if f.name != key])
+    back = (spark.read.schema(data).option("header", "true")
+                 .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+                 .option("basePath", path).csv(path))
+    return back.withColumn(key, F.col(key).cast("string")).select(*[f.name for f in schema.fields])
 
 
 def stream_borough_stats(spark: SparkSession, root: str, out: str | None = None,
@@ -124,7 +127,7 @@ def stream_borough_stats(spark: SparkSession, root: str, out: str | None = None,
     valid = parse_messages(_stream(spark, root, max_files_per_trigger)).where(F.col("valid"))
     rolled = rolling.stream_borough_rolling(valid, dimension(spark, root, "taxi_zones"))
     _run(_csv_writer(rolled, "borough"), out + "_checkpoint", out)
-    return _read_csv(spark, out, rolling.output_schema("borough"))
+    return _read_csv(spark, out, rolling.output_schema("borough"), "borough")
 
 
 def stream_location_stats(spark: SparkSession, root: str, out: str | None = None,
@@ -134,7 +137,7 @@ def stream_location_stats(spark: SparkSession, root: str, out: str | None = None
     valid = parse_messages(_stream(spark, root, max_files_per_trigger)).where(F.col("valid"))
     rolled = rolling.stream_location_rolling(valid)
     _run(_csv_writer(rolled, "location"), out + "_checkpoint", out)
-    return _read_csv(spark, out, rolling.output_schema("location"))
+    return _read_csv(spark, out, rolling.output_schema("location"), "location")
 
 
 # ---- top locations ------------------------------------------------------------------

@@ -70,3 +70,12 @@ def assert_same_rows(df, con, sql: str, rel: float = 1e-9, abs_: float = 1e-9, c
     exp_sorted = sorted(expected, key=_key)
     for g, e in zip(got_sorted, exp_sorted):
         assert _close(g, e, rel, abs_), f"row {g} != {e}"
+
+
+def assert_same_frames(got_df, expected_df, rel: float = 1e-9, abs_: float = 1e-9):
+    """Two DataFrames hold the same multiset of rows, doubles within tolerance."""
+    got = sorted(rows_of_spark(got_df), key=_key)
+    exp = sorted(rows_of_spark(expected_df.select(*got_df.columns)), key=_key)
+    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
+    for g, e in zip(got, exp):
+        assert _close(g, e, rel, abs_), f"row {g} != {e}"

@@ -14,7 +14,7 @@ from cabflow.operators.sequence import positions_within
 from cabflow.plans import stream_jobs
 from cabflow.streaming import clustering
 from cabflow.streaming.messages import decode_messages, encode_messages, parse_messages
-from tests.oracle import rows_of_spark
+from tests.oracle import assert_same_frames, rows_of_spark
 
 
 def test_positions_exact_under_skew(spark):
@@ -145,7 +145,7 @@ def test_stream_equals_batch_across_restart(spark, small, scratch_dir, kind):
     job(spark, root, out=out, max_files_per_trigger=1)
     again = job(spark, root, out=out, max_files_per_trigger=2)  # restart: nothing is re-emitted
     expected = batch(spark, root)
-    assert sorted(map(str, rows_of_spark(again))) == sorted(map(str, rows_of_spark(expected)))
+    assert_same_frames(again, expected)
 
 
 def test_reorder_blocks(spark, small):
