@@ -14,7 +14,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
     Dimensions keyed by date, zone or category are small by nature, but the
     check keeps a join correct and scalable if one is not: above the limit
-    the join falls back to a shuffle join.
+    the join falls back to a shuffle join. The rows are cached by the check,
+    so the dimension is computed once for the check and the join.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.cache()
+    n = cached.count()
+    return F.broadcast(cached) if n <= max_rows else cached

@@ -30,6 +30,15 @@ def _aug(spark, root):
     return enrichment.augmented_yellow(spark, root)
 
 
+def _hw(spark, root):
+    """Preprocessed yellow trips with holidays and weather.
+
+    The augmented table has the same rows plus POI flags; reports that do
+    not read the flags use this narrower plan and skip the POI joins.
+    """
+    return enrichment.add_holidays_weather(spark, root, _pre(spark, root), ts=PICKUP)
+
+
 def trips_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Preprocessed yellow trips per hour of day."""
     return reports.trips_by_hour(_pre(spark, root), PICKUP)
@@ -45,27 +54,27 @@ def hourly_trips_by_period(spark: SparkSession, root: str) -> DataFrame:
 
 def holiday_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     """Augmented yellow trips on holidays and other days per pandemic sample year."""
-    aug = _aug(spark, root).withColumn(
+    aug = _hw(spark, root).withColumn(
         "period", reports.label_period(F.col("year"), reports.PANDEMIC_SAMPLE_YEARS, other="Other"))
     return reports.holiday_trip_counts(aug, by=("period",))
 
 
 def top_holidays(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k holidays with the most yellow trips in each year."""
-    return reports.top_holidays(_aug(spark, root), k)
+    return reports.top_holidays(_hw(spark, root), k)
 
 
 def daily_weather_demand(spark: SparkSession, root: str) -> DataFrame:
     """Daily yellow trips with the day's mean temperature and precipitation."""
-    return reports.daily_weather_demand(_aug(spark, root))
+    return reports.daily_weather_demand(_hw(spark, root))
 
 
 def daily_holiday_volume(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_holiday_volume(_aug(spark, root))
+    return reports.daily_holiday_volume(_hw(spark, root))
 
 
 def daily_rain_volume(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_rain_volume(_aug(spark, root))
+    return reports.daily_rain_volume(_hw(spark, root))
 
 
 def fare_by_rate_code(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +87,7 @@ def congestion_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fare_temperature_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.fare_temperature_by_hour(_aug(spark, root), PICKUP)
+    return reports.fare_temperature_by_hour(_hw(spark, root), PICKUP)
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +132,7 @@ DESCRIBED_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "tip_amo
 
 def describe_trip_columns(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, deviation, extremes and approximate quartiles of the numeric columns."""
-    return reports.describe_columns(_aug(spark, root), DESCRIBED_COLUMNS)
+    return reports.describe_columns(_hw(spark, root), DESCRIBED_COLUMNS)
 
 
 WEATHER_MEASURES = ("avg_temp_c", "precip_mm")
