@@ -161,21 +161,26 @@ def poi_trip_share(df: DataFrame, flags: Sequence[str]) -> DataFrame:
 def describe_columns(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, extremes and approximate quartiles per column.
 
-    Quartiles use ``percentile_approx`` (a mergeable sketch), whose rank
-    error is at most 1/accuracy of the count.
+    One aggregate pass computes every statistic of every column (partial
+    aggregates per task, merged once). Quartiles use ``percentile_approx``,
+    a mergeable sketch whose rank error is at most 1/accuracy of the count.
+    NaN counts as missing.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("dtype"),
-                 F.col(c).cast("double").alias("v")) for c in cols])).alias("e")).select("e.*")
-    long = long.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
-    out = long.groupBy("column_name", "dtype").agg(
-        _count().alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
-        F.min("v").alias("min"), q.alias("q"), F.max("v").alias("max"))
-    return out.select("column_name", "dtype", "n", "mean", "stddev", "min",
-                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"),
-                      F.col("q")[2].alias("q75"), "max")
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        v = F.when(~F.isnan(v), v)
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}"),
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
+                 F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}")]
+    wide = df.agg(*aggs)
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.lit(types[c]).alias("dtype"), F.col(f"n{i}").alias("n"),
+        F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"), F.col(f"min{i}").alias("min"),
+        F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q75"),
+        F.col(f"max{i}").alias("max")) for i, c in enumerate(cols)])
+    return wide.select(F.explode(rows).alias("r")).select("r.*").where(F.col("n") > 0)
 
 
 def label_period(col: Column, periods: Sequence[tuple[str, int, int]], other: str | None = None) -> Column:

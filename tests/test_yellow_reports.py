@@ -60,3 +60,18 @@ def test_export_round_trip(spark, small, scratch_dir):
     pre = y._pre(spark, small)
     expected = reports.compare_periods(lambda df, by: df, pre, [("2016-2019", 2016, 2019), ("2022-2025", 2022, 2025)])
     assert_same_frames(out, expected.select(*out.columns))
+
+
+def test_describe_columns_exact_parts(spark, small):
+    import numpy as np
+    got = {r["column_name"]: r for r in y.describe_trip_columns(spark, small).collect()}
+    hw = y._hw(spark, small).select(*y.DESCRIBED_COLUMNS).toPandas()
+    for c, r in got.items():
+        v = hw[c].dropna().astype(float).to_numpy()
+        assert r["n"] == len(v) and r["dtype"] == "double"
+        assert abs(r["mean"] - v.mean()) < 1e-9 and r["min"] == v.min() and r["max"] == v.max()
+        assert abs(r["stddev"] - v.std(ddof=1)) < 1e-9
+        s = np.sort(v)
+        for q, name in ((0.25, "q25"), (0.5, "median"), (0.75, "q75")):
+            ranks = np.where(s == r[name])[0]
+            assert len(ranks) and min(abs(ranks - q * len(v))) <= 0.01 * len(v) + 1
