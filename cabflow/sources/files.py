@@ -209,3 +209,34 @@ def scan_valid_parquet(spark: SparkSession, path: str, years: tuple[int, int] |
         raise FileNotFoundError(f"no readable Parquet file under {path}")
     rows = scan_drifting(spark, groups, lower=lower)
     return ValidatedScan(rows=rows, skipped=skipped, files_read=sum(len(g) for g in groups))
+
+
+def scan_parquet(spark: SparkSession, paths, columns=None, years: tuple[int, int] | None = None,
+                 base_path: str | None = None) -> DataFrame:
+    """Reads Parquet files, globs or ``year=`` folders with a column and year subset.
+
+    On a ``year=`` partitioned folder the year filter prunes partitions
+    before any file is opened; column selection reaches the Parquet reader.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = spark.read
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    df = reader.parquet(*paths)
+    if years is not None:
+        df = df.where(F.col("year").between(years[0], years[1]))
+    return df.select(*columns) if columns else df
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, sep: str = ",",
+             skip_bad: bool = True, date_format: str | None = None) -> DataFrame:
+    """Header CSV, plain or gzip-compressed, with an explicit or inferred schema.
+
+    With ``skip_bad`` malformed lines are dropped instead of failing the read.
+    """
+    reader = (spark.read.option("header", "true").option("sep", sep)
+                   .option("mode", "DROPMALFORMED" if skip_bad else "FAILFAST"))
+    if date_format:
+        reader = reader.option("dateFormat", date_format)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)

@@ -30,3 +30,20 @@ def test_register_twice_replaces(spark, small):
     assert first["yellow_trips_clean"] == ingest.clean_trips(spark, small, services=("yellow",)).count()
     storage.register_trip_tables(spark, small, drop=True)
     assert not spark.catalog.tableExists("yellow_trips_clean")
+
+
+def test_scan_csv_and_partitioned_parquet(spark, scratch_dir):
+    import gzip
+
+    from cabflow.sources.files import scan_csv, scan_parquet
+    from cabflow.sources.sinks import write_partitioned
+    path = scratch_dir + "/poi.csv.gz"
+    with gzip.open(path, "wt") as fh:
+        # made-up rows for the test, one of them malformed
+        fh.write("poi_id;the_geom\n1;POINT (1.5 2.5)\n2;POINT (3.0 4.0)\nnot;a;row;at;all\n")
+    df = scan_csv(spark, path, schema="poi_id int, the_geom string", sep=";")
+    assert sorted(r["poi_id"] for r in df.collect()) == [1, 2]
+    data = spark.createDataFrame([(y, y * 10) for y in range(2015, 2025)], "year int, v int")
+    write_partitioned(data, scratch_dir + "/t", by=("year",))
+    got = scan_parquet(spark, scratch_dir + "/t", columns=["v", "year"], years=(2020, 2021))
+    assert sorted((r["v"], r["year"]) for r in got.collect()) == [(20200, 2020), (20210, 2021)]
