@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.samples import bounded_sample, fold
 from cabflow.llm.store import read
-from cabflow.llm.textbytes import SPACE, Slice, distinct, slices, words
+from cabflow.llm.textbytes import Slice, distinct, slices, words
 
 PASSAGE_WORDS = 64
 #: Kinds of bytes: control, lower case, upper case, digit, blank, line feed, sentence marks, quotes and
@@ -183,6 +183,21 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, id_column: str
     return sent.mapInArrow(judge, f"id {kind}, score double").withColumnRenamed("id", id_column)
 
 
+def keep_good(docs: DataFrame, model: AttentionModel | None, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+    """Keeps the documents that score at least ``threshold``; columns stay as they are."""
+    place = docs.columns.index(text_column)
+
+    def choose(batches):
+        for b in batches:
+            keep = np.ones(b.num_rows, bool)
+            for part in slices(b.column(place)):
+                if model:
+                    keep[part.first:part.last] = model.scores(*passages(part), len(part)) >= threshold
+            yield b.filter(pa.array(keep))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
     """Labelled documents outside the held-out fold: ``doc_id, text, label``."""
     own = labels.where(fold("doc_id", folds) != held_out).select("doc_id", F.col(label).alias("label"))

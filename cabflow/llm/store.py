@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cabflow.session import checkpoint_dir, ship_package
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads the Parquet table ``name`` under ``root`` and makes this package
     importable by the session's Python workers."""
@@ -25,8 +28,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the shared folder and reads it back.
 
     Later steps then start from files that survive the loss of an executor,
-    and a table that is used several times is computed once.
+    and a table that is used several times is computed once. The shuffle files
+    of the write go with it, not when the driver next collects its garbage.
     """
-    path = scratch(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
