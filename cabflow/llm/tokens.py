@@ -15,6 +15,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from cabflow.llm.store import read, scratch, stored
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-CACHE_PIECES = 600_000
+CACHE_PIECES = 800_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -101,6 +103,12 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> PieceEncoder:
+    """One encoder for each Python worker, so that later tasks know the pieces of earlier ones."""
+    return PieceEncoder(path)
+
+
 def id_type(vocabulary: int) -> str:
     """The smallest little-endian unsigned type that holds every id."""
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
@@ -184,8 +192,7 @@ def write_sequences(docs: DataFrame, path: str, tokenizer: str, length: int = 20
                  for i, t in zip(*(c.to_pylist() for c in b.slice(at, 256).columns)))
         first = next(texts, None)
         if first is not None:
-            from itertools import chain
-            done = _write_part(chain([first], texts), fs, f"{inner}/part-{part:06}.arrow", PieceEncoder(tokenizer),
+            done = _write_part(chain([first], texts), fs, f"{inner}/part-{part:06}.arrow", encoder_of(tokenizer),
                                length, end_id)
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (part, *done)],
                                              names=["part", "docs", "tokens"])
