@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.samples import bounded_sample, fold
-from cabflow.llm.store import read
+from cabflow.llm.store import read, stored
 from cabflow.llm.textbytes import Slice, distinct, slices, words
 
 PASSAGE_WORDS = 64
@@ -128,14 +128,23 @@ def fit_attention(doc: np.ndarray, x: np.ndarray, label: np.ndarray, hidden: int
     return model
 
 
-def fit_quality(labelled: DataFrame, per_label: int = 1500) -> AttentionModel | None:
-    """Learns from about ``per_label`` documents of each label (``doc_id, text, label``).
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``doc_id, text, label`` of about ``per_label`` documents with each label.
+
+    They are chosen from the narrow table of labels (``doc_id, label``), so that only their texts are moved.
+    """
+    chosen = stored(bounded_sample(labels, per_label), "labels")
+    return docs.select("doc_id", "text").join(chosen, "doc_id")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> AttentionModel | None:
+    """Learns from about ``per_label`` documents with each label (``labels``: ``doc_id, label``).
 
     Their passages, of 149 numbers each, are fitted on Spark's driver. A long
-    text brings at most 200 passages to the fit, evenly spaced. The rarer label
-    is not weighted up again, so that scores stay chances. None without labels.
+    text brings at most 200 passages to the fit, evenly spaced. Scores are
+    chances by the proportion of the labels. None if there are no labels.
     """
-    rates = {r[0]: r[1] for r in labelled.where("label is not null").groupBy("label").count().collect()}
+    rates = {r[0]: r[1] for r in labels.where("label is not null").groupBy("label").count().collect()}
     if not rates:
         return None
 
@@ -150,8 +159,10 @@ def fit_quality(labelled: DataFrame, per_label: int = 1500) -> AttentionModel |
                      b.column("label")[part.first:part.last].cast(pa.int32()),
                      pa.array([r.astype("<f4").tobytes() for r in rows], pa.binary())], names=["id", "label", "x"])
 
-    found = bounded_sample(labelled, per_label).mapInArrow(encode, "id string, label int, x binary").toPandas()
+    found = labelled_sample(docs, labels, per_label).mapInArrow(encode, "id string, label int, x binary").toPandas()
     found = found.sort_values("id")
+    if not len(found):
+        return None
     rows = [np.frombuffer(x, "<f4").reshape(-1, FEATURES) for x in found["x"]]
     label = found["label"].to_numpy().astype(np.float32)
     model = fit_attention(np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows), label)
@@ -198,15 +209,14 @@ def keep_good(docs: DataFrame, model: AttentionModel | None, threshold: float =
     return docs.mapInArrow(choose, docs.schema)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """Labelled documents outside the held-out fold: ``doc_id, text, label``."""
-    own = labels.where(fold("doc_id", folds) != held_out).select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(own, "doc_id")
+def training_labels(labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
+    """Labels outside the held-out fold: ``doc_id, label``."""
+    return labels.where(fold("doc_id", folds) != held_out).select("doc_id", F.col(label).alias("label"))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality of all documents: ``doc_id, held_out, score, predicted``; good from a score of 0.7."""
     docs = read(spark, root, "documents")
-    model = fit_quality(training_rows(docs, read(spark, root, "labels"), "quality", 4, 2))
+    model = fit_quality(docs, training_labels(read(spark, root, "labels"), "quality", 4, 2))
     return score_quality(docs, model).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
                                              (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.quality import training_rows
-from cabflow.llm.samples import bounded_sample, fold
+from cabflow.llm.quality import labelled_sample, training_labels
+from cabflow.llm.samples import fold
 from cabflow.llm.store import read, stored
 from cabflow.llm.textbytes import shingles, slices, words
 
@@ -222,14 +222,14 @@ def without_copies(sample: DataFrame) -> DataFrame:
             .groupBy("least").agg(F.min_by(F.struct("text", "label"), "text").alias("one")).select("one.*"))
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 4000) -> ToxicityModel:
-    """Learns from about ``per_label`` documents of each label (``doc_id, text, label``).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicityModel:
+    """Learns from about ``per_label`` documents with each label (``labels``: ``doc_id, label``).
 
     The driver of Spark receives stems that at least five toxic documents of
     the sample hold, and the clause counts of the sample. Without labels the
     listed threats and weights are all the model knows.
     """
-    sample = stored(without_copies(bounded_sample(labelled, per_label)), "toxicity-sample")
+    sample = stored(without_copies(labelled_sample(docs, labels.where("label is not null"), per_label)), "toxicity-sample")
     sizes = {int(r[0]): r[1] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
@@ -278,6 +278,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents: ``doc_id, held_out, score, predicted, clauses``; toxic from a score of 0.5."""
     docs = read(spark, root, "documents")
-    model = fit_toxicity(training_rows(docs, read(spark, root, "labels"), "toxic", 5, 0))
+    model = fit_toxicity(docs, training_labels(read(spark, root, "labels"), "toxic", 5, 0))
     return score_toxicity(docs, model).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"), "clauses")

@@ -15,7 +15,7 @@ from cabflow.llm.store import read, stored
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that the quality model rejects."""
-    model = quality.fit_quality(quality.training_rows(docs, read(spark, root, "labels"), "quality", 4, 2))
+    model = quality.fit_quality(docs, quality.training_labels(read(spark, root, "labels"), "quality", 4, 2))
     return quality.keep_good(docs, model)
 
 
