@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,7 +32,7 @@ from cabflow.llm.store import read, scratch, stored
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-CACHE_PIECES = 800_000
+CACHE_PIECES = 1_200_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -41,6 +42,34 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class PieceIds(dict):
+    """Packed ids of a space and a piece, learned when a piece is first asked for."""
+
+    def __init__(self, tokenizer, kind: np.dtype):
+        super().__init__()
+        self.tokenizer, self.kind = tokenizer, kind
+        self.code = {2: "H", 4: "I"}[kind.itemsize]
+        self.letters = _byte_letters()
+        self.marks: dict[str, bytes] = {}
+
+    def whole(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if found := PLAIN.fullmatch(piece):
+            word, marks = found.groups()
+            if marks:
+                ids = self[word] + (self.marks.get(marks) or self.marks.setdefault(marks, self.whole(marks)))
+            else:  # letters are never cut before merging, so the merges can be asked for directly
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self.letters)
+                ids = array(self.code, [t.id for t in self.tokenizer.model.tokenize(self.letters[32] + word)]).tobytes()
+        else:
+            ids = self.whole(" " + piece)
+        self[piece] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts to packed ids with a tokenizers file, one piece at a time.
 
@@ -55,52 +84,24 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype(id_type(self.tokenizer.get_vocab_size()))
-        first = self.tokenizer.pre_tokenizer
-        self.by_piece = (isinstance(first, ByteLevel) and not first.add_prefix_space
-                         and self.tokenizer.normalizer is None)
-        self.known: dict[str, bytes] = {}
-        self.letters = _byte_letters()
+        tokenizer = Tokenizer.from_file(path)
+        self.kind = np.dtype(id_type(tokenizer.get_vocab_size()))
+        first = tokenizer.pre_tokenizer
+        self.by_piece = isinstance(first, ByteLevel) and not first.add_prefix_space and tokenizer.normalizer is None
+        self.known = PieceIds(tokenizer, self.kind)
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
-
-    def _word(self, word: str) -> bytes:
-        shown = word.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(shown)], self.kind).tobytes()
-
-    def _learn(self, pieces: set[str]) -> None:
-        rest = []
-        for piece in pieces:
-            if found := PLAIN.fullmatch(piece, 1 if piece[:1] == " " else 0):
-                word, marks = piece[:found.end(1)], found[2]
-                ids = self.known.get(word) or self._word(word)
-                if marks:
-                    self.known[word] = ids
-                    ids += self.known.get(marks) or self.known.setdefault(marks, self._whole([marks])[0])
-                self.known[piece] = ids
-            else:
-                rest.append(piece)
-        self.known.update(zip(rest, self._whole(rest)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text, as ``add_special_tokens=False`` gives them."""
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a text, as ``add_special_tokens=False`` gives them."""
         if not self.by_piece:
-            return self._whole(texts)
+            return self.known.whole(text)
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        cut = []
-        for text in texts:
-            if SPACE_AFTER_SPACE.search(text):
-                cut.append(BEFORE_SPACE.split(text))
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *map(" ".__add__, rest)])
-        self._learn(set().union(*cut) - self.known.keys() - {""})
-        self.known[""] = b""
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        if SPACE_AFTER_SPACE.search(text):
+            first, *pieces = BEFORE_SPACE.split(text)
+            pieces = [piece[1:] for piece in pieces]
+        else:
+            first, *pieces = text.split(" ")
+        return self.known.whole(first) + b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)
@@ -142,7 +143,7 @@ def _write_part(texts: Iterator[tuple[int, str]], fs: pafs.FileSystem, path: str
         def flush(batch: list[tuple[int, str]]) -> None:
             nonlocal n_docs, n_tokens
             listed = []
-            for (doc_id, _), ids in zip(batch, encoder.encode([text for _, text in batch])):
+            for (doc_id, _), ids in zip(batch, (encoder.encode(text) for _, text in batch)):
                 held.extend(ids + end)
                 listed.append((doc_id, n_tokens, len(ids) // size + 1))
                 n_tokens += listed[-1][2]
