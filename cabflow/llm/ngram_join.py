@@ -25,9 +25,9 @@ from cabflow.llm.store import read, stored
 from cabflow.llm.textbytes import Slice, distinct, lists, mix, shingles, slices, words
 
 #: Similar texts share at least this many members of their prefixes, which are longer by one less.
-MEETINGS = 2
-SAMPLE = 10_000
-COMMON = 200_000
+MEETINGS = 4
+SAMPLE = 50_000
+COMMON = 1_000_000
 
 
 def _sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +35,7 @@ def _sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes that several of about 10,000 sampled texts share, the most frequent last.
+    """Hashes that several of about 50,000 sampled texts share, the most frequent last.
 
     They only move to the end of the common order, which makes the join faster.
     Its result is the same for any order.
@@ -156,12 +156,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     mixed = expanded.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = stored(expanded.join(mixed.select("gram"), "gram", "left_semi"), "apart")
     x, y = apart, apart.toDF("gram", "rep2", "n2", "place2", "part2")
-    # what can still be shared before and after the common shingle
-    most = (F.least("place", "place2") + 1 + F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2")) - 1)
     pairs = (x.join(y, "gram").where("rep < rep2 and part <> part2").where(close("n", "n2"))
-             .where(most >= _overlap(percent, "n", "n2"))
-             .groupBy(F.col("rep").alias("a"), F.col("rep2").alias("b"), "n", "n2").count()
-             .where(F.col("count") >= F.least(F.lit(MEETINGS), _overlap(percent, "n", "n2"))).select("a", "b"))
+             .groupBy(F.col("rep").alias("a"), F.col("rep2").alias("b"), "n", "n2")
+             .agg(F.count("*").alias("count"), F.max("place").alias("last"), F.max("place2").alias("last2"))
+             .where(F.col("count") >= F.least(F.lit(MEETINGS), _overlap(percent, "n", "n2")))
+             # all that is shared up to the last meeting is known, so only the rest can add to it
+             .where(F.col("count") + F.least(F.col("n") - F.col("last"), F.col("n2") - F.col("last2")) - 1
+                    >= _overlap(percent, "n", "n2")).select("a", "b"))
     more = stored(_verified(stored(pairs, "pairs"), docs, size, percent), "links")
     if more.count():
         parts = connected(links.union(more))
