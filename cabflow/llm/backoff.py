@@ -19,17 +19,34 @@ from cabflow.llm.textbytes import mix, slices, words
 
 BACKOFF = 0.4
 LEAST = 2
+#: Bits of the filter for known pairs: 8 MB, whatever the size of the corpus.
+FILTER_BITS = 26
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def _exploded(docs: DataFrame, kind: str) -> DataFrame:
+def known_bits(pairs: DataFrame) -> np.ndarray:
+    """A bit for each range of pair hashes that has a known pair, as 64-bit words.
+
+    It keeps most unknown pairs from being sent to the join. In a corpus so
+    large that all bits are set, it keeps none, and results stay the same.
+    """
+    bit = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
+    found = (pairs.select(F.shiftright(bit, 6).alias("word"), 
+                          F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")).alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    words = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return words.view(np.uint64)
+
+
+def _exploded(docs: DataFrame, kind: str, known: np.ndarray | None = None) -> DataFrame:
     """Rows of words or word pairs.
 
     ``words``: ``id, gram, n``, each word of a text once. ``pairs``: the same
-    for pairs. ``counts``: ``first, second, n``, each pair of a stretch of text once.
+    for pairs, without those that ``known`` rules out. ``counts``: ``first, second, n``, each pair of a stretch of text once.
     """
     def explode(batches):
         for b in batches:
@@ -41,12 +58,16 @@ def _exploded(docs: DataFrame, kind: str) -> DataFrame:
                     same = doc[1:] == doc[:-1]
                     first, second, doc = gram[:-1][same], gram[1:][same], doc[1:][same]
                     gram = _pair(first, second)
+                if known is not None:
+                    bit = gram >> np.uint64(64 - FILTER_BITS)
+                    maybe = (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    gram, doc = gram[maybe], doc[maybe]
                 order = np.argsort(gram, kind="stable") if kind == "counts" else np.lexsort((gram, doc))
                 new = np.ones(len(order), bool)
                 new[1:] = gram[order][1:] != gram[order][:-1]
                 if kind != "counts":
                     new[1:] |= doc[order][1:] != doc[order][:-1]
-                at = np.flatnonzero(new)
+                at = np.flatnonzero(new) if len(order) else order
                 n = np.diff(at, append=len(order)).astype(np.int32)
                 at = order[at]
                 columns = [first[at], second[at]] if kind == "counts" else [ids[part.first:part.last][doc[at]], gram[at]]
@@ -97,7 +118,7 @@ def score_texts(docs: DataFrame, corpus: DataFrame | None = None, id_column: str
     unseen = F.lit(float(single.agg(F.min("gain")).first()[0] or 0.0))
     by_word = (_exploded(docs, "words").join(single, "gram", "left").groupBy("id")
                .agg(F.sum("n").alias("words"), F.sum(F.col("n") * F.coalesce("gain", unseen)).alias("own")))
-    by_pair = _exploded(docs, "pairs").join(pairs, "gram").groupBy("id").agg(F.sum(F.col("n") * F.col("gain")).alias("more"))
+    by_pair = _exploded(docs, "pairs", known_bits(pairs)).join(pairs, "gram").groupBy("id").agg(F.sum(F.col("n") * F.col("gain")).alias("more"))
     by_word, by_pair = stored(by_word, "word-scores"), stored(by_pair, "pair-scores")
     score = F.coalesce("own", F.lit(0.0)) + F.coalesce("more", F.lit(0.0))
     return (docs.select("id").distinct().join(by_word, "id", "left").join(by_pair, "id", "left")
