@@ -27,7 +27,7 @@ from cabflow.llm.textbytes import Slice, distinct, lists, mix, shingles, slices,
 #: Similar texts share at least this many members of their prefixes, which are longer by one less.
 MEETINGS = 4
 SAMPLE = 50_000
-COMMON = 1_000_000
+COMMON = 200_000
 
 
 def _sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
