@@ -19,8 +19,8 @@ from cabflow.llm.textbytes import mix, slices, words
 
 BACKOFF = 0.4
 LEAST = 2
-#: Bits of the filter for known pairs: 8 MB, whatever the size of the corpus.
-FILTER_BITS = 26
+#: Bits of the filter for known pairs: 2 MB, whatever the size of the corpus.
+FILTER_BITS = 24
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
