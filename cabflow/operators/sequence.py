@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.session import checkpoint_dir
+
 # Rows per block for rolling windows over long keys.
 ROLLING_BLOCK_ROWS = 50_000
 
@@ -38,6 +40,10 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     sort = [*_cols(keys), *_cols(order)]
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Spark samples the ranges anew for every plan that contains them, so counts and rows
+    # agree only if both are read from one stored result
+    checkpoint_dir(spark)
+    tagged = tagged.checkpoint()
     stats = tagged.groupBy("_pid", *keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_pid")
     stats = stats.withColumn("_offset", F.coalesce(

@@ -156,14 +156,13 @@ def rank_locations(counts: DataFrame, zones: DataFrame, k: int = 10) -> DataFram
     return named.select("side", F.col("rank").cast("int").alias("rank"), "location_id", "trips", "borough")
 
 
-def _arrival(df: DataFrame) -> DataFrame:
-    return df.withColumn("_arrival", F.col("msg_timestamp").cast("timestamp"))
+def dedup_stream(stream: DataFrame) -> DataFrame:
+    """Drops redelivered copies of a message, however late they come.
 
-
-def dedup_stream(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drops redelivered copies of a message that arrive within ``delay`` of the first."""
-    return (_arrival(stream).withWatermark("_arrival", delay)
-                            .dropDuplicatesWithinWatermark(list(MESSAGE_KEY)).drop("_arrival"))
+    A message that is late itself is kept, so there is no watermark, and the
+    state holds the topic, partition and offset of every message.
+    """
+    return stream.dropDuplicates(list(MESSAGE_KEY))
 
 
 def stream_top_locations(spark: SparkSession, root: str, out: str | None = None,

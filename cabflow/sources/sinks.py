@@ -44,7 +44,8 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None,
               single_file: bool = False, partition_by: Iterable[str] = ()) -> str:
     """Header CSV, optionally gzip-compressed; one file only when asked."""
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").option("header", "true")
+    # partitions that an earlier call left must not be read back with these
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").option("header", "true")
     writer = writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
     if compression:
         writer = writer.option("compression", compression)
