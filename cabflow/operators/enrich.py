@@ -1,8 +1,7 @@
 """Enrichment joins: holidays, weather, boroughs and points-of-interest flags.
 
-Every dimension here is keyed by date, zone or category, so it is small; it
-is broadcast after a size check and the trip side is never shuffled. Each
-join is a left join on a key that is unique in the dimension, so the row
+Every dimension here is keyed by date, zone or category, so it is small;
+adaptive execution broadcasts it by its measured size. Each join is a left join on a key that is unique in the dimension, so the row
 count of the trips never changes.
 """
 
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.columns import nan_to_null
 from cabflow.operators.calendar import holidays_by_date
-from cabflow.operators.joins import broadcast_if_small
 from cabflow.schema import POI_CATEGORIES
 
 WEATHER_COLUMNS = ("avg_temp_c", "precip_mm", "wind_speed_km_h")
@@ -25,7 +23,7 @@ def with_pickup_date(trips: DataFrame, ts: str = "pickup_datetime") -> DataFrame
 
 def with_holidays(trips: DataFrame, calendar: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
     """Adds ``pickup_date``, ``is_holiday`` and the date's joined ``holiday_name``."""
-    days = broadcast_if_small(holidays_by_date(calendar))
+    days = holidays_by_date(calendar)
     out = with_pickup_date(trips, ts).join(days, "pickup_date", "left")
     return out.withColumn("is_holiday", F.col("holiday_name").isNotNull())
 
@@ -49,7 +47,7 @@ def with_weather(trips: DataFrame, weather: DataFrame, fill: str | None = None,
     ``fill="sentinel"`` instead writes -9999 for a missing temperature and 0
     for missing precipitation and wind.
     """
-    days = broadcast_if_small(daily_weather(weather, measures=measures))
+    days = daily_weather(weather, measures=measures)
     out = trips.join(days, "pickup_date", "left")
     if fill == "sentinel":
         out = out.fillna({"avg_temp_c": -9999.0, "precip_mm": 0.0, "wind_speed_km_h": 0.0})
@@ -65,7 +63,7 @@ def borough_lookup(zones: DataFrame) -> DataFrame:
 def with_borough(df: DataFrame, zones: DataFrame, id_col: str, out_col: str = "borough",
                  unknown: str = "Unknown") -> DataFrame:
     """Zone id to borough; ``Unknown`` when the id is NULL, absent or has none."""
-    lookup = broadcast_if_small(borough_lookup(zones)).select(
+    lookup = borough_lookup(zones).select(
         F.col("location_id").alias("_zone"), F.col("borough").alias("_borough"))
     joined = df.join(lookup, df[id_col] == lookup["_zone"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_borough"), F.lit(unknown))).drop("_zone", "_borough")
@@ -78,10 +76,9 @@ def with_poi_flags(trips: DataFrame, lookup: DataFrame,
     ``lookup`` has one row per zone (``location_id``, ``has_<category>``); a
     NULL zone or one missing from the lookup gives false.
     """
-    small = broadcast_if_small(lookup)
     out = trips
     for side, col in (("p", pickup), ("d", dropoff)):
-        renamed = small.select(F.col("location_id").alias(f"_zone_{side}"),
+        renamed = lookup.select(F.col("location_id").alias(f"_zone_{side}"),
                                *[F.col(f"has_{c}").alias(f"_has_{c}_{side}") for c in POI_CATEGORIES])
         out = out.join(renamed, out[col] == renamed[f"_zone_{side}"], "left")
         out = out.withColumns({f"is_{c}_{side}": F.coalesce(F.col(f"_has_{c}_{side}"), F.lit(False))

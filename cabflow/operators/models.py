@@ -11,9 +11,11 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,16 @@ MEAN_FEATURES = ("trip_distance", "avg_temp_c", "precip_mm", "wind_speed_km_h")
 FEATURE_ORDER = ("trip_distance", "pulocationid", "dolocationid", "avg_temp_c", "precip_mm",
                  "wind_speed_km_h") + POI_FLAG_COLUMNS
 DISTANCE_SERVICES = ("yellow", "green")
+# Ridge penalties of the linear model; the last leaves little but the mean.
+PENALTIES = (0.0, 0.1, 1.0, 100.0)
+FOLDS = 3
 
 
 def demand_features(trips: DataFrame, year: int = 2024) -> DataFrame:
     """Trip count and feature means per (service, pickup_date, pickup zone, drop-off zone)."""
-    df = trips.where(F.col("year") == year)
+    # the range on the time itself reaches the scan, which the year of it cannot
+    df = trips.where((F.col("pickup_datetime") >= F.lit(f"{year}-01-01").cast("timestamp_ntz"))
+                     & (F.col("pickup_datetime") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz")))
     df = df.withColumn("trip_distance", F.when(F.col("service").isin(*DISTANCE_SERVICES),
                                                F.col("trip_distance")).otherwise(F.lit(0.0)))
     df = df.withColumns({c: F.col(c).cast("double") for c in POI_FLAG_COLUMNS})
@@ -53,7 +60,7 @@ def standardize(df: DataFrame, group: str = "service", cols: Sequence[str] = FEA
     fitted = train.groupBy(group).agg(
         *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in cols])
-    joined = df.join(F.broadcast(fitted), group, "left")
+    joined = df.join(fitted, group, "left")
     z = F.array(*[F.when(F.col(f"_s_{c}") > 0, (F.col(c).cast("double") - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
                   .otherwise(F.lit(0.0)) for c in cols])
     return joined.withColumn("z", z).drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
@@ -63,10 +70,10 @@ def rmse(df: DataFrame, label: str = "trip_count", prediction: str = "prediction
     return F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2)))
 
 
-def score(pred: DataFrame, train_mean: float) -> dict:
+def score(pred: DataFrame, train_mean: float | None) -> dict:
     """n, model RMSE and mean-predictor RMSE on each side of the split, in one aggregate."""
     err = F.pow(F.col("trip_count") - F.col("prediction"), 2)
-    base = F.pow(F.col("trip_count") - F.lit(train_mean), 2)
+    base = F.pow(F.col("trip_count") - F.lit(train_mean).cast("double"), 2)
     row = pred.agg(
         F.count_if(~F.col("is_test")).alias("n_train"), F.count_if(F.col("is_test")).alias("n_test"),
         F.sqrt(F.avg(F.when(~F.col("is_test"), err))).alias("rmse_train"),
@@ -76,116 +83,31 @@ def score(pred: DataFrame, train_mean: float) -> dict:
     return row.asDict()
 
 
-def validation_slice(df: DataFrame, keys: Sequence[str] = KEY, share: float = 0.2, seed: int = 43) -> DataFrame:
-    """Marks a seeded hash slice of the rows as ``_val``, for model selection inside the train rows."""
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(1_000_000))
-    return df.withColumn("_val", bucket < F.lit(int(share * 1_000_000)))
-
-
-# Ridge penalties (times the row count) tried for the linear model; the largest
-# leaves almost only the intercept.
-RIDGE_GRID = (0.0, 1e-4, 1e-3, 1e-2, 1e-1, 1.0, 10.0, 1e3)
+def fit_linear(train: DataFrame):
+    """Least squares with an intercept; the ridge penalty is chosen by cross-validation over hashed folds.
 
+    The strongest penalty whose error is within one standard error of the least
+    is taken, so that a few rare counts do not decide.
+    With too few rows to fill every fold there is nothing to choose by, and
+    the strongest penalty stands.
+    """
+    linear = LinearRegression(featuresCol="features", labelCol="trip_count", solver="normal", regParam=PENALTIES[-1])
+    folded = train.withColumn("fold", F.pmod(F.xxhash64(*KEY, F.lit(43)), F.lit(FOLDS)).cast("int"))
+    if folded.select("fold").distinct().count() < FOLDS:
+        return linear.fit(train)
+    search = CrossValidator(estimator=linear, evaluator=RegressionEvaluator(labelCol="trip_count", metricName="rmse"),
+                            estimatorParamMaps=ParamGridBuilder().addGrid(linear.regParam, PENALTIES).build(),
+                            numFolds=FOLDS, foldCol="fold")
+    found = search.fit(folded)
+    limit = min(e + d / FOLDS ** 0.5 for e, d in zip(found.avgMetrics, found.stdMetrics) if e == min(found.avgMetrics))
+    strongest = max(p for p, e in zip(PENALTIES, found.avgMetrics) if e <= limit)
+    return linear.copy({linear.regParam: strongest}).fit(train)
 
-def _moments(df: DataFrame, n_features: int) -> dict:
-    """Sufficient statistics of least squares per slice (fit, val, test): one distributed pass.
 
-    Returns, per slice, n, sum x, sum y, X'X, X'y and y'y as NumPy arrays;
-    only these (n_features + 1)² numbers reach the driver.
-    """
-    import numpy as np
-    x = [F.col("z")[i] for i in range(n_features)]
-    y = F.col("trip_count").cast("double")
-    slice_ = (F.when(F.col("is_test"), F.lit("test")).when(F.col("_val"), F.lit("val"))
-               .otherwise(F.lit("fit")))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("yy")]
-    aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(n_features)]
-    aggs += [F.sum(x[i] * y).alias(f"xy{i}") for i in range(n_features)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"xx{i}_{j}") for i in range(n_features) for j in range(i, n_features)]
-    rows = validation_slice(df).groupBy(slice_.alias("slice")).agg(*aggs).collect()
-    out = {}
-    for r in rows:
-        xx = np.zeros((n_features, n_features))
-        for i in range(n_features):
-            for j in range(i, n_features):
-                xx[i, j] = xx[j, i] = r[f"xx{i}_{j}"]
-        out[r["slice"]] = {"n": r["n"], "sy": r["sy"], "yy": r["yy"], "xx": xx,
-                           "sx": np.array([r[f"sx{i}"] for i in range(n_features)]),
-                           "xy": np.array([r[f"xy{i}"] for i in range(n_features)])}
-    return out
-
-
-def _merge(a: dict | None, b: dict | None) -> dict | None:
-    if a is None or b is None:
-        return a or b
-    return {k: a[k] + b[k] for k in a}
-
-
-def _solve(m: dict, penalty: float):
-    """Ridge solution with an unpenalised intercept from one slice's moments."""
-    import numpy as np
-    n = m["n"]
-    mx, my = m["sx"] / n, m["sy"] / n
-    cxx = m["xx"] - n * np.outer(mx, mx)
-    cxy = m["xy"] - n * mx * my
-    beta = np.linalg.lstsq(cxx + penalty * n * np.eye(len(mx)), cxy, rcond=None)[0]
-    return my - mx @ beta, beta
-
-
-def _rmse(m: dict | None, b0: float, beta) -> float | None:
-    if not m or not m["n"]:
-        return None
-    sse = (m["yy"] - 2 * b0 * m["sy"] - 2 * beta @ m["xy"] + m["n"] * b0 * b0
-           + 2 * b0 * beta @ m["sx"] + beta @ m["xx"] @ beta)
-    return float(max(sse, 0.0) / m["n"]) ** 0.5
-
-
-def fit_linear_scores(df: DataFrame, n_features: int) -> dict:
-    """Linear model with intercept on the standardised features, scored on both sides.
-
-    The ridge penalty is chosen on a validation slice of the train rows,
-    then the model is refitted on all train rows. Everything comes from one
-    pass of sufficient statistics, so the fit is exact and costs one job.
-    """
-    import numpy as np
-    start = time.perf_counter()
-    m = _moments(df, n_features)
-    fit, val, test = m.get("fit"), m.get("val"), m.get("test")
-    train = _merge(fit, val)
-    if not train:
-        return {}
-    best = 0.0
-    if fit and val:
-        errs = [(_rmse(val, *_solve(fit, p)), p) for p in RIDGE_GRID]
-        best = min(errs, key=lambda e: (e[0], -e[1]))[1]
-    b0, beta = _solve(train, best)
-    seconds = time.perf_counter() - start
-    mean = train["sy"] / train["n"]
-    zero = np.zeros(n_features)
-    return {"n_train": int(train["n"]), "n_test": int(test["n"]) if test else 0,
-            "rmse_train": _rmse(train, b0, beta), "rmse_test": _rmse(test, b0, beta),
-            "baseline_rmse_train": _rmse(train, mean, zero), "baseline_rmse_test": _rmse(test, mean, zero),
-            "fit_seconds": seconds}
-
-
-def fit_boosted(train: DataFrame, depth: int = 5, rounds: int = 100, rate: float = 0.1):
-    """Squared-error boosted trees; at most ``rounds`` rounds, stopped early on a validation slice.
-
-    Without rows on both sides of the validation slice the trees are fitted
-    on all train rows for the full number of rounds.
-    """
-    tagged = validation_slice(train).cache()
-    counts = {r["_val"]: r["count"] for r in tagged.groupBy("_val").count().collect()}
-    n = sum(counts.values())
-    params = dict(featuresCol="features", labelCol="trip_count", maxIter=rounds, stepSize=rate,
-                  maxDepth=depth, lossType="squared", maxBins=64, seed=42,
-                  minInstancesPerNode=max(1, n // 20))
-    if counts.get(True) and counts.get(False):
-        model = GBTRegressor(validationIndicatorCol="_val", validationTol=0.001, **params).fit(tagged)
-    else:
-        model = GBTRegressor(**params).fit(tagged)
-    tagged.unpersist()
-    return model
+def boosted_trees(depth: int = 5, rounds: int = 100, rate: float = 0.1) -> GBTRegressor:
+    """Squared-error boosted trees that run all ``rounds`` over all train rows."""
+    return GBTRegressor(featuresCol="features", labelCol="trip_count", maxIter=rounds, stepSize=rate,
+                        maxDepth=depth, lossType="squared", maxBins=64, seed=42)
 
 
 def _vectors(df: DataFrame, kind: str) -> DataFrame:
@@ -195,30 +117,27 @@ def _vectors(df: DataFrame, kind: str) -> DataFrame:
 
 
 MODELS = {
-    "linear": ("linear", None),
-    "boosted": ("raw", lambda train: fit_boosted(train, 5)),
-    "boosted_deep": ("raw", lambda train: fit_boosted(train, 6)),
+    "linear": ("linear", fit_linear),
+    "boosted": ("raw", lambda train: boosted_trees(5).fit(train)),
+    "boosted_deep": ("raw", lambda train: boosted_trees(6).fit(train)),
 }
 
 
 def fit_and_score(df: DataFrame, model: str) -> dict:
     """Fits ``model`` on the train rows of ``df`` and scores both sides.
 
-    ``df`` is one group's split rows (with ``z`` for the linear model).
+    ``df`` is one group's split rows (with ``z`` for the linear model). Without
+    train rows nothing can be fitted: the row counts stand, all errors are null.
     """
     kind, fit = MODELS[model]
-    if kind == "linear":
-        return fit_linear_scores(df, len(FEATURE_ORDER))
-    data = _vectors(df, kind).cache()
-    train = data.where(~F.col("is_test"))
-    train_mean = train.agg(F.avg("trip_count")).first()[0]
-    if train_mean is None:
+    data = _vectors(df, kind).select(*KEY, "is_test", "trip_count", "features").cache()
+    try:
+        train = data.where(~F.col("is_test"))
+        train_mean = train.agg(F.avg("trip_count")).first()[0]
+        start = time.perf_counter()
+        fitted = fit(train).transform(data) if train_mean is not None else data.withColumn(
+            "prediction", F.lit(None).cast("double"))
+        seconds = time.perf_counter() - start
+        return score(fitted, train_mean) | {"fit_seconds": seconds}
+    finally:
         data.unpersist()
-        return {}
-    start = time.perf_counter()
-    fitted = fit(train)
-    seconds = time.perf_counter() - start
-    out = score(fitted.transform(data), float(train_mean))
-    out["fit_seconds"] = seconds
-    data.unpersist()
-    return out

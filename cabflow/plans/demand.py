@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators import models
 from cabflow.plans import enrichment
 from cabflow.session import dataset_path
-from cabflow.sources.sinks import write_csv
+from cabflow.sources.sinks import write_csv, write_parquet
 
 GLOBAL = "GLOBAL"
+PARALLEL_FITS = 8
 
 
 def demand_features(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
-    """Daily zone-pair demand table of one year, cached for the model fits."""
-    return models.demand_features(enrichment.flagged_trips(spark, root), year).cache()
+    """Daily zone-pair demand table of one year."""
+    return models.demand_features(enrichment.flagged_trips(spark, root), year)
 
 
 def demand_train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -37,15 +41,24 @@ def _groups(split: DataFrame, with_global: bool):
 
 
 def _scores(spark: SparkSession, root: str, model_names, with_global: bool) -> list[tuple]:
-    split = models.split_train_test(demand_features(spark, root))
-    rows = []
+    """Fits every model on every group, several at a time: a single fit is many short jobs that leave most cores idle.
+
+    The table is stored first, in as many files as its size asks for, so that no fit runs over hundreds of empty partitions.
+    """
+    path = dataset_path(spark, root, "demand_split")
+    write_parquet(models.split_train_test(demand_features(spark, root)), path)
+    split = spark.read.parquet(path)
+    tasks = []
     for name, group in _groups(split, with_global):
         scaled = models.standardize(group.withColumn("_g", F.lit(name)), group="_g").drop("_g")
-        for model in model_names:
-            s = models.fit_and_score(scaled, model)
-            if s:
-                rows.append((name, model, s))
-    return rows
+        tasks += [(name, model, scaled) for model in model_names]
+
+    def fit(task):
+        name, model, scaled = task
+        return name, model, models.fit_and_score(scaled, model)
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(fit), tasks))
 
 
 def _frame(spark, rows, cols):

@@ -269,10 +269,7 @@ def stream_decay_clusters(spark: SparkSession, root: str, eps: float = 0.5, mu:
 
 # ---- exactly-once ingest of messages ------------------------------------------------
 
-STREAM_SERVICES = {
-    "yellow": SERVICES["yellow"],
-    "fhvhv": SERVICES["fhvhv"].__class__(**{**SERVICES["fhvhv"].__dict__, "fare": None}),
-}
+STREAM_SERVICES = {name: SERVICES[name] for name in ("yellow", "fhvhv")}
 INGESTED_COLUMNS = ("topic", "partition", "offset", "service", "pickup_datetime", "dropoff_datetime",
                     "pulocationid", "dolocationid", "passenger_count", "trip_distance", "fare_amount",
                     "tip_amount", "total_amount")
@@ -288,24 +285,21 @@ def clean_messages(decoded: DataFrame) -> DataFrame:
 
 def stream_ingest_trips(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Appends valid clean messages to a trip table exactly once; quarantines invalid ones.
+    """Appends valid clean messages to a trip table exactly once; quarantines invalid ones with their text.
 
     Copies are dropped by the stream's de-duplication state; each
     micro-batch is written as its own partition, replaced if the batch is
     replayed, so the table never holds a message twice.
     """
     out = out or dataset_path(spark, root, "stream_trips")
-    decoded = parse_messages(dedup_stream(_stream(spark, root, max_files_per_trigger)))
+    messages = dedup_stream(_stream(spark, root, max_files_per_trigger))
 
     def merge(batch: DataFrame, epoch: int):
         batch = batch.cache()
-        (clean_messages(batch).withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out))
-        bad = batch.where(~F.col("valid")).select(*MESSAGE_KEY, "msg_timestamp").withColumn("epoch", F.lit(epoch))
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch").parquet(out + "_quarantine"))
+        for rows, path in ((clean_messages(parse_messages(batch)), out), (quarantine(batch), out + "_quarantine")):
+            (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
         batch.unpersist()
 
-    _run(decoded.writeStream.outputMode("append").foreachBatch(merge), out + "_checkpoint")
+    _run(messages.writeStream.outputMode("append").foreachBatch(merge), out + "_checkpoint")
     return spark.read.parquet(out).select(*INGESTED_COLUMNS)
-

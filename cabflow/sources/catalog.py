@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str, str]:
-    """File system, path inside it and the prefix that turns it back into a URI."""
-    if "://" in path:
-        fs, inner = pafs.FileSystem.from_uri(path)
-        prefix = path[: path.index("://") + 3]
-        if not path.startswith("file://"):
-            host = path[len(prefix):].split("/", 1)[0]
-            prefix += host
-            if not inner.startswith("/"):
-                inner = "/" + inner.split("/", 1)[1] if "/" in inner else "/"
-        return fs, inner, prefix
-    return pafs.LocalFileSystem(), os.path.abspath(path), ""
+    """File system, path inside it and the prefix that turns it back into a URI.
+
+    ``s3a://`` and ``s3n://``, Hadoop's names for S3, are understood.
+    """
+    if "://" not in path:
+        return pafs.LocalFileSystem(), os.path.abspath(path), ""
+    scheme, rest = path.split("://", 1)
+    arrow_scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    fs, inner = pafs.FileSystem.from_uri(f"{arrow_scheme}://{rest}")
+    # object stores keep the bucket in the path, others leave the host out of it
+    host = rest.split("/", 1)[0] if inner.startswith("/") else ""
+    return fs, inner, f"{scheme}://{host}"
 
 
 def exists(path: str) -> bool:

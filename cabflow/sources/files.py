@@ -84,7 +84,7 @@ def _footer_status(path: str, size: int) -> tuple:
         status = "ok" if meta.num_rows > 0 else "empty"
         return (path, size, status, meta.num_rows, text, None if status == "ok" else "no rows")
     except Exception as exc:  # an unreadable footer is reported, not raised
-        return (path, size, "unreadable", None, None, str(exc)[:500])
+        return (path, size, "unreadable", None, None, str(exc))
 
 
 def _check_footers(batches):
@@ -94,15 +94,8 @@ def _check_footers(batches):
         yield out.astype({"rows": "Int64"})
 
 
-def check_footers(spark: SparkSession, files: list[tuple[str, int]],
-                  local_limit: int = 64) -> DataFrame:
-    """One row per file: ``ok``, ``empty`` or ``unreadable``, with its footer schema.
-
-    A short list is checked in the calling process (footers are a few
-    kilobytes each); a long one is spread over the executors.
-    """
-    if len(files) <= local_limit:
-        return spark.createDataFrame([_footer_status(p, s) for p, s in files], FOOTER_SCHEMA)
+def check_footers(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
+    """One row per file: ``ok``, ``empty`` or ``unreadable``, with its footer schema, read on the executors."""
     ship_package(spark)
     listing = spark.createDataFrame(files, "path string, size long")
     slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))

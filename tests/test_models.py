@@ -54,3 +54,20 @@ def test_boosted_beats_mean(spark):
     s = models.fit_and_score(split, "boosted")
     assert s["rmse_train"] <= s["baseline_rmse_train"]
     assert s["rmse_test"] <= 1.02 * s["baseline_rmse_test"]
+
+
+def test_errors_are_null_without_train_rows(spark):
+    held_out = models.split_train_test(_demand(spark, n=20)).withColumn("is_test", F.lit(True))
+    s = models.fit_and_score(held_out, "boosted")
+    assert (s["n_train"], s["n_test"]) == (0, 20)
+    assert s["rmse_train"] is None and s["rmse_test"] is None and s["baseline_rmse_test"] is None
+
+
+def test_demand_features_means_and_year(spark):
+    when = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 23), dt.datetime(2025, 1, 1), dt.datetime(2023, 12, 31, 23, 59)]
+    rows = [("yellow", t, t.date(), 1, 2, d, 5.0, 0.0, 1.0, *([True] * 8)) for t, d in zip(when, (1.0, 3.0, 9.0, 9.0))]
+    cols = ("service string, pickup_datetime timestamp_ntz, pickup_date date, pulocationid int, dolocationid int, "
+            "trip_distance double, avg_temp_c double, precip_mm double, wind_speed_km_h double, "
+            + ", ".join(f"{c} boolean" for c in models.POI_FLAG_COLUMNS))
+    row, = models.demand_features(spark.createDataFrame(rows, cols)).collect()
+    assert (row.pickup_date, row.trip_count, row.trip_distance) == (dt.date(2024, 1, 1), 2, 2.0)

@@ -47,3 +47,22 @@ def test_scan_csv_and_partitioned_parquet(spark, scratch_dir):
     write_partitioned(data, scratch_dir + "/t", by=("year",))
     got = scan_parquet(spark, scratch_dir + "/t", columns=["v", "year"], years=(2020, 2021))
     assert sorted((r["v"], r["year"]) for r in got.collect()) == [(20200, 2020), (20210, 2021)]
+
+
+def test_object_store_paths(monkeypatch):
+    """Hadoop's S3 scheme opens Arrow's S3 file system, and paths turn back into the URIs that Spark reads."""
+    from cabflow.sources import catalog
+
+    opened = []
+
+    class Files:
+        @staticmethod
+        def from_uri(uri):
+            opened.append(uri)
+            return None, uri.split("://")[1] if uri.startswith("s3") else "/" + uri.split("/", 3)[3]
+
+    monkeypatch.setattr(catalog.pafs, "FileSystem", Files)
+    for uri in ("s3a://bucket/tables/a.parquet", "hdfs://name:8020/tables/a.parquet"):
+        _, inner, prefix = catalog.filesystem(uri)
+        assert prefix + inner == uri
+    assert opened[0] == "s3://bucket/tables/a.parquet"
