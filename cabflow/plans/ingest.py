@@ -41,14 +41,14 @@ def ingest_clean_trips(spark: SparkSession, root: str, out: str | None = None) -
     """Cleans the ingest years of every service and stores them by service and year.
 
     Writes ``clean_trips`` (Parquet partitioned by service and year; a
-    re-run replaces the partitions it writes), the per-file
+    re-run replaces the whole table, so years that the input lost go), the per-file
     ``cleaning_report`` and the list of skipped files; returns the stored
     trips.
     """
     report_path = out + "_report" if out else dataset_path(spark, root, "cleaning_report")
     out = out or dataset_path(spark, root, "clean_trips")
     canonical = canonical_all(spark, root, ingest_years=True)
-    write_partitioned(quality.clean_trips(canonical), out, by=("service", "year"))
+    write_partitioned(quality.clean_trips(canonical), out, by=("service", "year"), dynamic=False)
     write_partitioned(quality.cleaning_report(canonical), report_path, by=(), dynamic=False)
     write_partitioned(skipped_files(spark, root, ingest_years=True),
                       report_path + "_skipped_files", by=(), dynamic=False)
@@ -149,12 +149,12 @@ def yellow_preprocessed(spark: SparkSession, root: str,
 def yellow_preprocess(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Preprocesses yellow files of 2016-2025 and stores them by year.
 
-    Row groups hold at most 100,000 rows. A re-run replaces the year
-    partitions instead of adding rows. Returns the stored table.
+    Row groups hold at most 100,000 rows. A re-run replaces the
+    whole table. Returns the stored table.
     """
     out = out or dataset_path(spark, root, "yellow_preprocessed")
     write_partitioned(yellow_preprocessed(spark, root), out, by=("year",),
-                      rows_per_group=ROWS_PER_ROW_GROUP)
+                      rows_per_group=ROWS_PER_ROW_GROUP, dynamic=False)
     return stored_yellow(spark, out)
 
 

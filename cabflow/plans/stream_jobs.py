@@ -8,6 +8,8 @@ available input (``availableNow``) before their stored output is read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,9 +108,10 @@ def rolling_location_stats(spark: SparkSession, root: str) -> DataFrame:
     return rolling.rolling_location_stats(valid_messages(spark, root))
 
 
-def _csv_writer(df: DataFrame, key: str):
-    return (df.writeStream.format("csv").option("header", "true")
-              .option("timestampNTZFormat", TIMESTAMP_FORMAT).partitionBy(key).outputMode("append"))
+def _append_csv(rows: DataFrame, key: str, epoch: int, out: str) -> None:
+    """Adds a micro-batch to the CSV folders of its keys; a repeated micro-batch replaces its own files."""
+    (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("header", "true").option("timestampNTZFormat", TIMESTAMP_FORMAT).partitionBy(key, "epoch").csv(out))
 
 
 def _read_csv(spark, path, schema: T.StructType, key: str) -> DataFrame:
@@ -120,24 +123,35 @@ def _read_csv(spark, path, schema: T.StructType, key: str) -> DataFrame:
     return back.withColumn(key, F.col(key).cast("string")).select(*[f.name for f in schema.fields])
 
 
+def _run_rolling(spark: SparkSession, root: str, out: str, key: str, stats: Callable[[DataFrame, rolling.Roll], DataFrame],
+                 max_files_per_trigger: int | None) -> DataFrame:
+    """Appends ``stats`` of every new valid message to CSV by ``key`` and reads all of them back."""
+    def append(batch: DataFrame, epoch: int):
+        batch = batch.persist()
+        valid = parse_messages(batch).where(F.col("valid"))
+        _append_csv(stats(valid, rolling.roll_on(out + "_latest", epoch)), key, epoch, out)
+        batch.unpersist()
+
+    messages = dedup_stream(_stream(spark, root, max_files_per_trigger))
+    _run(messages.writeStream.outputMode("append").foreachBatch(append), out + "_checkpoint")
+    return _read_csv(spark, out, rolling.output_schema(key), key)
+
+
 def stream_borough_stats(spark: SparkSession, root: str, out: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Rolling borough statistics over the message stream, appended to per-borough CSV."""
     out = out or dataset_path(spark, root, "stream_borough_stats")
-    valid = parse_messages(_stream(spark, root, max_files_per_trigger)).where(F.col("valid"))
-    rolled = rolling.stream_borough_rolling(valid, dimension(spark, root, "taxi_zones"))
-    _run(_csv_writer(rolled, "borough"), out + "_checkpoint", out)
-    return _read_csv(spark, out, rolling.output_schema("borough"), "borough")
+    zones = dimension(spark, root, "taxi_zones")
+    return _run_rolling(spark, root, out, "borough",
+                        lambda valid, roll: rolling.rolling_borough_stats(valid, zones, roll=roll), max_files_per_trigger)
 
 
 def stream_location_stats(spark: SparkSession, root: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Rolling per-zone statistics over the message stream, appended to per-location CSV."""
     out = out or dataset_path(spark, root, "stream_location_stats")
-    valid = parse_messages(_stream(spark, root, max_files_per_trigger)).where(F.col("valid"))
-    rolled = rolling.stream_location_rolling(valid)
-    _run(_csv_writer(rolled, "location"), out + "_checkpoint", out)
-    return _read_csv(spark, out, rolling.output_schema("location"), "location")
+    return _run_rolling(spark, root, out, "location",
+                        lambda valid, roll: rolling.rolling_location_stats(valid, roll=roll), max_files_per_trigger)
 
 
 # ---- top locations ------------------------------------------------------------------

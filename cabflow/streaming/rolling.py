@@ -3,31 +3,30 @@
 Two policies: per borough, a missing value counts as 0 and the window is
 the last n messages; per zone, missing values are skipped and each
 attribute keeps its own last n valid values. The batch forms use the
-skew-safe row windows of :mod:`cabflow.operators.sequence`; the streaming
-forms keep the last n - 1 values per key in Spark's state store, so a
-stream produces the same rows as the batch form, whatever its micro-batch
-sizes and restarts.
+skew-safe row windows of :mod:`cabflow.operators.sequence`. A stream uses the
+same windows: each micro-batch stores the last n - 1 rows of every key, and the
+next one starts from them. It so gives the rows of the batch form, whatever its
+micro-batch sizes and restarts, and a busy key is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cabflow.operators.enrich import with_borough
 from cabflow.operators.sequence import rolling_stats
 from cabflow.streaming.messages import ARRIVAL_ORDER, MESSAGE_KEY
-from cabflow.session import ship_package
 
 ATTRIBUTES = ("trip_distance", "passenger_count", "total_amount")
 WINDOW = 100
 
+# Adds the statistics of the last n rows: (rows, keys, values, n) -> rows with statistics.
+Roll = Callable[[DataFrame, list[str], list[str], int], DataFrame]
+
 
 def stats_fields(attrs=ATTRIBUTES) -> list[T.StructField]:
     out = []
@@ -48,23 +47,46 @@ def _location(df: DataFrame) -> F.Column:
     return F.coalesce(F.col("pulocationid").cast("string"), F.lit("Unknown"))
 
 
-# ---- batch forms ---------------------------------------------------------------------
+def roll_all(rows: DataFrame, keys: list[str], values: list[str], n: int) -> DataFrame:
+    """Rolls over all rows of a table."""
+    return rolling_stats(rows, keys, list(ARRIVAL_ORDER), values, n)
+
+
+def roll_on(path: str, epoch: int) -> Roll:
+    """Rolls over the rows of one micro-batch, starting from what the one before it left under ``path``.
+
+    Two folders take turns, so a micro-batch that runs again finds what it
+    found the first time.
+    """
+    def roll(rows: DataFrame, keys: list[str], values: list[str], n: int) -> DataFrame:
+        order = ["epoch", *ARRIVAL_ORDER]
+        rows = rows.withColumn("epoch", F.lit(epoch).cast("long"))
+        if epoch:
+            rows = rows.unionByName(rows.sparkSession.read.parquet(f"{path}/{(epoch - 1) % 2}"))
+        newest = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
+        (rows.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") < n).drop("_back")
+             .write.mode("overwrite").parquet(f"{path}/{epoch % 2}"))
+        return rolling_stats(rows, keys, order, values, n).where(F.col("epoch") == epoch).drop("epoch")
 
-def rolling_borough_stats(valid: DataFrame, zones: DataFrame, n: int = WINDOW) -> DataFrame:
+    return roll
+
+
+def rolling_borough_stats(valid: DataFrame, zones: DataFrame, n: int = WINDOW, roll: Roll = roll_all) -> DataFrame:
     """Per message: stats of the borough's last n messages (missing values as 0)."""
-    df = with_borough(valid, zones, "pulocationid")
-    df = df.withColumns({a: F.coalesce(F.col(a).cast("double"), F.lit(0.0)) for a in ATTRIBUTES})
-    out = rolling_stats(df, ["borough"], list(ARRIVAL_ORDER), list(ATTRIBUTES), n)
+    df = with_borough(valid, zones, "pulocationid").select(
+        "borough", *MESSAGE_KEY, "msg_timestamp", "event_time",
+        *[F.coalesce(F.col(a).cast("double"), F.lit(0.0)).alias(a) for a in ATTRIBUTES])
+    out = roll(df, ["borough"], list(ATTRIBUTES), n)
     return out.select(*[f.name for f in output_schema("borough").fields])
 
 
-def rolling_location_stats(valid: DataFrame, n: int = WINDOW) -> DataFrame:
+def rolling_location_stats(valid: DataFrame, n: int = WINDOW, roll: Roll = roll_all) -> DataFrame:
     """Per message: stats of the zone's last n valid values of each attribute (missing skipped)."""
     base = valid.select(*MESSAGE_KEY, "msg_timestamp", "event_time", _location(valid).alias("location"),
                         *[F.col(a).cast("double").alias(a) for a in ATTRIBUTES])
     long = base.unpivot([*MESSAGE_KEY, "msg_timestamp", "location"], list(ATTRIBUTES), "attr", "value")
     long = long.where(F.col("value").isNotNull())
-    rolled = rolling_stats(long, ["location", "attr"], list(ARRIVAL_ORDER), ["value"], n)
+    rolled = roll(long, ["location", "attr"], ["value"], n)
     aggs = []
     for a in ATTRIBUTES:
         for s in ("mean", "std", "count"):
@@ -72,105 +94,3 @@ def rolling_location_stats(valid: DataFrame, n: int = WINDOW) -> DataFrame:
     wide = rolled.groupBy(*MESSAGE_KEY).agg(*aggs)
     out = base.select(*MESSAGE_KEY, "event_time", "location").join(wide, list(MESSAGE_KEY), "left")
     return out.select(*[f.name for f in output_schema("location").fields])
-
-
-# ---- streaming forms -----------------------------------------------------------------
-
-def _window_stats(history: np.ndarray, new: np.ndarray, n: int):
-    """Mean, sample std (0 for one value) and count over each new value's last-n window."""
-    arr = np.concatenate([np.full(n - 1, np.nan), history, new])
-    views = np.lib.stride_tricks.sliding_window_view(arr, n)[-len(new):] if len(new) else np.empty((0, n))
-    count = np.sum(~np.isnan(views), axis=1)
-    with np.errstate(all="ignore"):
-        mean = np.nanmean(views, axis=1) if len(new) else np.empty(0)
-        std = np.nanstd(views, axis=1, ddof=1) if len(new) else np.empty(0)
-    std = np.where(count <= 1, 0.0, std)
-    return mean, std, count
-
-
-def _seen_filter(pdf: pd.DataFrame, seen: dict) -> pd.DataFrame:
-    """Drops copies within the batch and messages at or below the offsets already seen."""
-    pdf = pdf.sort_values(list(ARRIVAL_ORDER), kind="stable").drop_duplicates(list(MESSAGE_KEY))
-    if not seen:
-        return pdf
-    tp = pdf["topic"].astype(str) + "\x00" + pdf["partition"].astype(str)
-    last = tp.map(seen).astype("float64")
-    return pdf[~(pdf["offset"].astype("float64") <= last.fillna(-1.0))]
-
-
-def _update_seen(pdf: pd.DataFrame, seen: dict) -> dict:
-    tp = pdf["topic"].astype(str) + "\x00" + pdf["partition"].astype(str)
-    for k, v in pdf.groupby(tp)["offset"].max().items():
-        seen[k] = max(int(v), seen.get(k, -1))
-    return seen
-
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("values", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    T.StructField("seen_keys", T.ArrayType(T.StringType())),
-    T.StructField("seen_offsets", T.ArrayType(T.LongType())),
-])
-
-
-def _rolling_state_fn(key_name: str, skip_missing: bool, n: int):
-    schema = output_schema(key_name)
-    cols = [f.name for f in schema.fields]
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            values, seen_keys, seen_offsets = state.get
-            hist = [np.array(v, dtype="float64") for v in values]
-            seen = dict(zip(seen_keys, seen_offsets))
-        else:
-            hist = [np.empty(0) for _ in ATTRIBUTES]
-            seen = {}
-        pdf = _seen_filter(pdf, seen)
-        if pdf.empty:
-            return
-        out = pd.DataFrame({"topic": pdf["topic"].values, "partition": pdf["partition"].values,
-                            "offset": pdf["offset"].values, "event_time": pdf["event_time"].values,
-                            key_name: key[0]})
-        new_hist = []
-        for i, a in enumerate(ATTRIBUTES):
-            v = pdf[a].astype("float64").to_numpy()
-            if skip_missing:
-                present = ~np.isnan(v)
-                mean = np.full(len(v), np.nan)
-                std = np.full(len(v), np.nan)
-                count = np.full(len(v), np.nan)
-                m, s, c = _window_stats(hist[i], v[present], n)
-                mean[present], std[present], count[present] = m, s, c
-                kept = np.concatenate([hist[i], v[present]])
-            else:
-                v = np.nan_to_num(v, nan=0.0)
-                mean, std, count = _window_stats(hist[i], v, n)
-                kept = np.concatenate([hist[i], v])
-            out[f"{a}_mean"] = mean
-            out[f"{a}_std"] = std
-            out[f"{a}_count"] = pd.array(np.where(np.isnan(count.astype("float64")), None, count), dtype="Int32")
-            new_hist.append(kept[-(n - 1):].tolist() if n > 1 else [])
-        seen = _update_seen(pdf, seen)
-        state.update((new_hist, list(seen.keys()), [int(x) for x in seen.values()]))
-        yield out[cols]
-
-    return step, schema
-
-
-def stream_rolling(valid: DataFrame, key_col: str, key_name: str, skip_missing: bool, n: int = WINDOW) -> DataFrame:
-    """Applies the rolling statistics per key to a stream of valid decoded messages."""
-    ship_package(valid.sparkSession)
-    step, schema = _rolling_state_fn(key_name, skip_missing, n)
-    keyed = valid.withColumn(key_name, F.col(key_col)).select(
-        key_name, *MESSAGE_KEY, "msg_timestamp", "event_time",
-        *[F.col(a).cast("double").alias(a) for a in ATTRIBUTES])
-    return keyed.groupBy(key_name).applyInPandasWithState(
-        step, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def stream_borough_rolling(valid: DataFrame, zones: DataFrame, n: int = WINDOW) -> DataFrame:
-    return stream_rolling(with_borough(valid, zones, "pulocationid"), "borough", "borough", False, n)
-
-
-def stream_location_rolling(valid: DataFrame, n: int = WINDOW) -> DataFrame:
-    return stream_rolling(valid.withColumn("_location", _location(valid)), "_location", "location", True, n)

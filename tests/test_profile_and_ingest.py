@@ -113,3 +113,12 @@ def test_validated_scan_skips_bad_files(spark, small, scratch_dir):
                       "yellow_tripdata_2020-04.parquet": "unreadable"}
     with pytest.raises(FileNotFoundError):
         scan_valid_parquet(spark, folder, years=(2030, 2031))
+
+
+def test_second_ingest_drops_years_that_the_input_lost(spark, small, scratch_dir):
+    rows, out = spark.read.parquet(small + "/yellow_trips.parquet"), scratch_dir + "/stored"
+    before = ingest.yellow_preprocess(spark, small, out=out)
+    assert before.where("year = 2019").count() > 0
+    rows.where("year(tpep_pickup_datetime) <> 2019").write.parquet(scratch_dir + "/in/yellow_trips.parquet")
+    after = ingest.yellow_preprocess(spark, scratch_dir + "/in", out=out)
+    assert after.where("year = 2019").count() == 0 and after.where("year = 2020").count() > 0
