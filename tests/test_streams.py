@@ -148,6 +148,25 @@ def test_stream_equals_batch_across_restart(spark, small, scratch_dir, kind):
     assert_same_frames(again, expected)
 
 
+def test_late_files_lose_no_message(spark, small, scratch_dir):
+    root = _split_messages(spark, small, scratch_dir + "/in")
+    folder = root + "/trip_messages"
+    for i, name in enumerate(sorted(os.listdir(folder), reverse=True)):  # the newest messages come first
+        os.utime(f"{folder}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    valid = stream_jobs.valid_messages(spark, small)
+    out = scratch_dir + "/trips"
+    for _ in range(2):  # the second run goes on from the first one's checkpoint
+        got = stream_jobs.stream_ingest_trips(spark, root, out=out, max_files_per_trigger=1)
+    assert_same_frames(got, stream_jobs.clean_messages(valid))
+    got = stream_jobs.stream_top_locations(spark, root, out=scratch_dir + "/top", max_files_per_trigger=1)
+    pdf = valid.toPandas()
+    for side, column in (("pickup", "pulocationid"), ("dropoff", "dolocationid")):
+        counts = pdf[column].dropna().astype(int).value_counts()
+        want = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:10]
+        rows = got.where(F.col("side") == side).orderBy("rank").collect()
+        assert [(r["location_id"], r["trips"]) for r in rows] == want
+
+
 def test_reorder_blocks(spark, small):
     rows = stream_jobs.stream_reorder_blocks(spark, small).toPandas()
     valid = stream_jobs.valid_messages(spark, small).toPandas().sort_values(["topic", "partition", "offset"])
@@ -197,7 +216,18 @@ def test_threshold_edge_cases():
 def test_window_means_and_ingest(spark, small):
     feats = stream_jobs.trip_feature_vectors(spark, small)
     means = stream_jobs.window_means(feats)
-    assert means.where(F.minute("window_start") % 15 != 0).count() == 0
+    sums = {}
+    for r in feats.collect():
+        if (r["msg_timestamp"] - r["event_time"]).total_seconds() <= 2 * 3600:
+            for back in range(4):
+                start = pd.Timestamp(r["event_time"]).floor("15min") - pd.Timedelta(minutes=15 * back)
+                sums.setdefault(start, []).append(r["features"])
+    got = means.collect()
+    assert len(got) == len(sums)
+    for r in got:
+        own = np.array(sums[pd.Timestamp(r["window_start"])], dtype=float)
+        assert r["n"] == len(own) and r["window_end"] - r["window_start"] == pd.Timedelta(hours=1)
+        assert np.allclose([r[c] for c in means.columns[3:]], own.mean(axis=0))
     ingested = stream_jobs.stream_ingest_trips(spark, small)
     assert ingested.count() == ingested.select("topic", "partition", "offset").distinct().count()
 
