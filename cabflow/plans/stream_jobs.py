@@ -76,7 +76,7 @@ def encode_trip_messages(spark: SparkSession, root: str, service: str = "yellow"
     topic = topic or SERVICE_TOPICS.get(service, f"trips.{service}")
     messages = encode_messages(ingest.clean_trips(spark, root, services=(service,)), CANONICAL_COLUMNS)
     out = out or dataset_path(spark, root, "published_messages")
-    write_messages(messages, topic, path=out, bootstrap_servers=bootstrap_servers)
+    write_messages(messages.orderBy("seq"), topic, path=out, bootstrap_servers=bootstrap_servers)
     if bootstrap_servers:
         return messages
     return (spark.read.parquet(out).where(F.col("topic") == topic)

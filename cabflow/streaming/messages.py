@@ -73,17 +73,17 @@ def write_messages(messages: DataFrame, topic: str, path: str | None = None,
                    bootstrap_servers: str | None = None) -> None:
     """Publishes keyed messages to ``topic``; without a broker writes them to ``path``.
 
-    The file copy has the same columns a consumer sees (topic, key, value),
-    partitioned by topic so that replaying one topic reads one folder.
+    The file copy has the same columns a consumer sees (topic, key, value), in
+    one folder for each topic. Rows keep their order, and earlier files of the
+    topic are replaced.
     """
-    out = messages.select(F.lit(topic).alias("topic"), *[c for c in messages.columns if c != "topic"])
     if bootstrap_servers:
-        (out.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        (messages.select(F.lit(topic).alias("topic"), F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
             .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
         return
     if path is None:
         raise ValueError("need a broker or a path")
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic").parquet(path)
+    messages.drop("topic").write.mode("overwrite").parquet(f"{path}/topic={topic}")
 
 
 # ---- encoding ------------------------------------------------------------------------

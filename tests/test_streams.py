@@ -68,6 +68,14 @@ def test_encode_round_trip(spark, small):
     assert sorted(map(str, rows_of_spark(back))) == sorted(map(str, rows_of_spark(trips)))
 
 
+def test_messages_are_published_in_order(spark, small, scratch_dir):
+    stream_jobs.encode_trip_messages(spark, small, out=scratch_dir + "/out")
+    folder = scratch_dir + "/out/topic=trips.yellow"
+    seqs = [n for name in sorted(os.listdir(folder)) if name.endswith(".parquet")
+            for n in pd.read_parquet(f"{folder}/{name}", columns=["seq"])["seq"]]
+    assert seqs and seqs == list(range(1, len(seqs) + 1))
+
+
 def _brute_rolling(pdf, key, attrs, n, skip):
     out = {}
     pdf = pdf.sort_values(["msg_timestamp", "topic", "partition", "offset"])
