@@ -5,8 +5,10 @@ the last n messages; per zone, missing values are skipped and each
 attribute keeps its own last n valid values. The batch forms use the
 skew-safe row windows of :mod:`cabflow.operators.sequence`. A stream uses the
 same windows: each micro-batch stores the last n - 1 rows of every key, and the
-next one starts from them. It so gives the rows of the batch form, whatever its
-micro-batch sizes and restarts, and a busy key is spread over many tasks.
+next one starts from them. A stream that comes in order of arrival so gives the
+rows of the batch form, whatever its micro-batch sizes and restarts. Messages
+that come late are kept and count as the newest. A busy key is spread over many
+tasks.
 """
 
 from __future__ import annotations
