@@ -1,24 +1,29 @@
 """Language-model scores of documents with stupid backoff, as joins.
 
 A word is scored by how often it follows the word before it, or, if the two
-were seen together only once, by 0.4 times its own share of all words. Counts
-are tables partitioned by the hash of the word pair. The logarithm of a text's
-score is taken apart so that each table is joined once: every word adds its own
-share, and every known pair adds what it is better than that.
+were never seen together, by 0.4 times its own share of all words. Counts are
+tables partitioned by the hash of the word pair. The logarithm of a text's
+score is taken apart so that each table is joined once.
+
+If texts are scored by their own counts, all their pairs are known. A pair then
+adds the logarithm of its count, less that of its first word. For a pair seen
+once the former is 0, so such pairs count in full without being looked up.
+
+By the counts of other texts, every word adds its own share, and every known
+pair, also one seen once, adds what it is better than that.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.store import read, stored
 from cabflow.llm.textbytes import mix, slices, words
 
 BACKOFF = 0.4
-LEAST = 2
 #: Bits of the filter for known pairs: 2 MB, whatever the size of the corpus.
 FILTER_BITS = 24
 
@@ -45,17 +50,25 @@ def known_bits(pairs: DataFrame) -> np.ndarray:
 def _exploded(docs: DataFrame, kind: str, known: np.ndarray | None = None) -> DataFrame:
     """Rows of words or word pairs.
 
-    ``words``: ``id, gram, n``, each word of a text once. ``pairs``: the same
-    for pairs, without those that ``known`` rules out. ``counts``: ``first, second, n``, each pair of a stretch of text once.
+    ``words``: ``id, gram, n, ends``, each word of a text once; ``ends`` is how
+    often it is the first or last one. ``pairs``: ``id, gram, n``, the same for
+    pairs, without those that ``known`` rules out. ``counts``: ``gram, first,
+    second, n``, each pair of a stretch of text once.
     """
+    names = {"words": ("id", "gram", "n", "ends"), "pairs": ("id", "gram", "n"), "counts": ("gram", "first", "second", "n")}[kind]
+
     def explode(batches):
         for b in batches:
             ids = b.column("id").to_numpy()
             for part in slices(b.column("text")):
                 found = words(part, lower=True)
                 doc, gram = found.doc, found.hash
-                if kind != "words":
-                    same = doc[1:] == doc[:-1]
+                same = doc[1:] == doc[:-1]
+                if kind == "words":
+                    ends = np.full(len(doc), 2)
+                    ends[1:] -= same
+                    ends[:-1] -= same
+                else:
                     first, second, doc = gram[:-1][same], gram[1:][same], doc[1:][same]
                     gram = _pair(first, second)
                 if known is not None:
@@ -67,40 +80,39 @@ def _exploded(docs: DataFrame, kind: str, known: np.ndarray | None = None) -> Da
                 new[1:] = gram[order][1:] != gram[order][:-1]
                 if kind != "counts":
                     new[1:] |= doc[order][1:] != doc[order][:-1]
-                at = np.flatnonzero(new) if len(order) else order
-                n = np.diff(at, append=len(order)).astype(np.int32)
-                at = order[at]
-                columns = [first[at], second[at]] if kind == "counts" else [ids[part.first:part.last][doc[at]], gram[at]]
-                yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)],
-                                                 names=["a", "b", "n"])
+                starts = np.flatnonzero(new)
+                at = order[starts]
+                columns = {"gram": gram[at].view(np.int64), "n": np.diff(starts, append=len(order))}
+                if kind == "counts":
+                    columns |= {"first": first[at].view(np.int64), "second": second[at].view(np.int64)}
+                else:
+                    columns["id"] = ids[part.first:part.last][doc[at]]
+                if kind == "words":
+                    columns["ends"] = np.add.reduceat(ends[order], starts) if len(starts) else starts
+                yield pa.RecordBatch.from_arrays([pa.array(columns[c]) for c in names], names=names)
 
-    names = ("first", "second", "n") if kind == "counts" else ("id", "gram", "n")
-    return docs.mapInArrow(explode, "a long, b long, n int").toDF(*names)
+    return docs.mapInArrow(explode, ", ".join(f"{c} long" for c in names))
 
 
-def count_tables(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each word, and each pair seen at least twice, adds to the logarithm of a score: ``gram, gain``.
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in all documents: ``gram, count``."""
+    return stored(_exploded(docs, "words").groupBy("gram").agg(F.sum("n").alias("count")), "words")
 
-    Counts are over all documents.
-    """
-    single = stored(_exploded(docs, "words").groupBy("gram").agg(F.sum("n").alias("count")), "words")
-    total = single.agg(F.sum("count")).first()[0] or 1
-    share = F.log(F.col("count") / F.lit(float(total)) * BACKOFF)
-    pairs = stored(_exploded(docs, "counts").groupBy("first", "second").agg(F.sum("n").alias("both"))
-                   .where(F.col("both") >= LEAST), "pairs")
 
-    def pair_hash(batches):
-        for b in batches:
-            first, second = (b.column(c).to_numpy().view(np.uint64) for c in ("first", "second"))
-            yield pa.RecordBatch.from_arrays([pa.array(_pair(first, second).view(np.int64)), b.column("gain")],
-                                             names=["gram", "gain"])
+def own_pair_gains(docs: DataFrame) -> DataFrame:
+    """The logarithm of each pair's count over all documents, where it is not 0: ``gram, gain``."""
+    both = _exploded(docs, "counts").groupBy("gram").agg(F.sum("n").alias("both"))
+    return stored(both.where(F.col("both") > 1).select("gram", F.log("both").alias("gain")), "pair-gains")
+
 
+def pair_gains(corpus: DataFrame, single: DataFrame, share: Column) -> DataFrame:
+    """What each pair of the corpus adds to the share of its second word: ``gram, gain``."""
+    pairs = stored(_exploded(corpus, "counts").groupBy("gram")
+                   .agg(F.first("first").alias("first"), F.first("second").alias("second"), F.sum("n").alias("both")), "pairs")
     before = single.select(F.col("gram").alias("first"), F.col("count").alias("_before"))
     after = single.select(F.col("gram").alias("second"), share.alias("_share"))
-    gains = (pairs.join(before, "first").join(after, "second")
-             .select("first", "second", (F.log(F.col("both") / F.col("_before")) - F.col("_share")).alias("gain")))
-    return (single.select("gram", share.alias("gain")),
-            stored(gains.mapInArrow(pair_hash, "gram long, gain double"), "pair-gains"))
+    gain = F.log(F.col("both") / F.col("_before")) - F.col("_share")
+    return stored(pairs.join(before, "first").join(after, "second").select("gram", gain.alias("gain")), "pair-gains")
 
 
 def score_texts(docs: DataFrame, corpus: DataFrame | None = None, id_column: str = "doc_id",
@@ -113,11 +125,19 @@ def score_texts(docs: DataFrame, corpus: DataFrame | None = None, id_column: str
     of one id are scored as one text. Other columns are ignored.
     """
     take = lambda df: df.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    docs, corpus = take(docs), take(docs if corpus is None else corpus)
-    single, pairs = count_tables(corpus)
-    unseen = F.lit(float(single.agg(F.min("gain")).first()[0] or 0.0))
+    docs, corpus = take(docs), None if corpus is None else take(corpus)
+    single = word_counts(docs if corpus is None else corpus)
+    total = F.lit(float(single.agg(F.sum("count")).first()[0] or 1))
+    share = F.log(F.coalesce("count", F.lit(1)) / total * BACKOFF)
+    if corpus is None:
+        pairs = own_pair_gains(docs)
+        # the first word adds its share, and all but the last are what a pair's count is divided by
+        gain = (F.col("ends") - F.col("n")) * F.log("count") + F.col("ends") / 2 * F.log(BACKOFF / total)
+    else:
+        pairs = pair_gains(corpus, single, share)
+        gain = F.col("n") * share
     by_word = (_exploded(docs, "words").join(single, "gram", "left").groupBy("id")
-               .agg(F.sum("n").alias("words"), F.sum(F.col("n") * F.coalesce("gain", unseen)).alias("own")))
+               .agg(F.sum("n").alias("words"), F.sum(gain).alias("own")))
     by_pair = _exploded(docs, "pairs", known_bits(pairs)).join(pairs, "gram").groupBy("id").agg(F.sum(F.col("n") * F.col("gain")).alias("more"))
     by_word, by_pair = stored(by_word, "word-scores"), stored(by_pair, "pair-scores")
     score = F.coalesce("own", F.lit(0.0)) + F.coalesce("more", F.lit(0.0))

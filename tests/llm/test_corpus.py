@@ -150,15 +150,18 @@ def test_neighbours_recall_and_ties(spark):
     assert neighbours.nearest(frame.limit(0), frame).count() == 0
 
 
-def test_backoff_equals_counts(docs, empty, texts):
+@pytest.mark.parametrize("known", [None, 20])
+def test_backoff_equals_counts(docs, empty, texts, known):
+    """By the counts of all texts, and by those of the first 20, which lack words and pairs of the others."""
     from collections import Counter
     split = {i * 3: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for i, t in enumerate(texts)}
-    one = Counter(w for words in split.values() for w in words)
-    two = Counter(p for words in split.values() for p in zip(words, words[1:]))
+    corpus = [words for i, words in split.items() if known is None or i < known * 3]
+    one = Counter(w for words in corpus for w in words)
+    two = Counter(p for words in corpus for p in zip(words, words[1:]))
     total = sum(one.values())
-    for r in backoff.score_texts(docs).collect():
+    for r in backoff.score_texts(docs, known and docs.where(F.col("doc_id") < known * 3)).collect():
         words = split[r["doc_id"]]
-        want = sum(np.log(two[a, w] / one[a]) if two[a, w] > 1 else np.log(0.4 * one[w] / total)
+        want = sum(np.log(two[a, w] / one[a]) if two[a, w] else np.log(0.4 * max(one[w], 1) / total)
                    for a, w in zip([None, *words], words))
         assert r["words"] == len(words) and r["log_score"] == pytest.approx(want, abs=1e-6)
     assert backoff.score_texts(empty).count() == 0
