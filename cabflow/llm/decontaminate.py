@@ -47,6 +47,18 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return mix((four[:n] | four[4:4 + n] << np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + four[8:8 + n])
 
 
+def _spans(size: int) -> list[tuple[int, int]]:
+    """First and last bytes of the pieces of an item.
+
+    Runs of 80 bytes start at every 40th byte and end the item, so any 120
+    bytes hold a whole one. Equal parts of 80 to 159 bytes leave room for more
+    edits in one place.
+    """
+    ends = np.cumsum([0, *map(len, np.array_split(np.zeros(size), max(1, size // PIECE)))]).tolist()
+    starts = [*range(0, size - PIECE, PIECE // 2), size - PIECE] if size > PIECE else []
+    return sorted({*zip(ends, ends[1:]), *((i, i + PIECE) for i in starts)})
+
+
 @dataclass
 class PassageIndex:
     """Pieces of benchmark items, and all their ``q``-grams sorted by hash."""
@@ -61,14 +73,14 @@ class PassageIndex:
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]], edit_rate: float) -> PassageIndex:
-        """Long items are cut into pieces of 80 to 160 bytes, so that a part of an item is found too."""
+        """Long items are cut into pieces that overlap, so that a part of an item is found too."""
         items, pieces = [], []
         for item, text in rows:
             data = plain(np.frombuffer(" ".join((text or "").split()).encode(), np.uint8))
-            for part in np.array_split(data, max(1, len(data) // PIECE)):
-                if len(part) >= 2 * Q:
+            for first, last in _spans(len(data)):
+                if last - first >= 2 * Q:
                     items.append(item)
-                    pieces.append(part)
+                    pieces.append(data[first:last])
         found = [_grams(p) for p in pieces]
         grams = np.concatenate(found or [np.zeros(0, np.uint64)])
         order = np.argsort(grams, kind="stable")
@@ -104,13 +116,13 @@ class PassageIndex:
             for i in first[count >= np.maximum(1, need[piece[first]])]:
                 d, p = int(doc[i]), int(piece[i])
                 begin = int(band[i]) * 2 * width - shift - PIECE * 4
-                if (d, p, begin) in seen:
+                pair = d, int(self.items[p])
+                if (d, p, begin) in seen or best.get(pair, (1, 0))[0] == 0:  # nothing is better than no edits
                     continue
                 seen.add((d, p, begin))
                 left, right = max(begin - width, int(part.starts[d])), int(part.starts[d + 1])
                 right = min(right, begin + 3 * width + len(self.pieces[p]))
                 edits, end = banded_edits(self.pieces[p], data[left:right], 4 * width)
-                pair = d, int(self.items[p])
                 if edits <= self.edits[p] and edits < best.get(pair, (1 << 30, 0))[0]:
                     best[pair] = edits, max(0, left + end - len(self.pieces[p]) - int(part.starts[d]))
         return [(d, item, start, edits) for (d, item), (edits, start) in best.items()]
@@ -154,7 +166,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05, i
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found if a piece of
     it of at least 80 bytes (a shorter item: all of it) occurs with at most
-    ``edit_rate`` edits a byte. Case and kinds of white space do not count.
+    ``edit_rate`` edits a byte. Any 120 bytes of an item hold such a piece. Case and kinds of white space do not count.
     ``start`` is the first byte. Items under 24 bytes are not searched for.
     Null texts hold nothing. There is one pass over the documents for every 4 MB
     of benchmark text. Repeated rows give repeated results; other columns are ignored.

@@ -133,6 +133,17 @@ def test_leaks_within_the_edit_budget(spark, docs, empty):
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_quotations_from_anywhere_in_an_item(spark):
+    item, middle, short = invented(910, 60)[:233], invented(914, 60)[:150], invented(911, 40)[:119]
+    quotes = [item[41:191], *(item[i:i + 120] for i in range(len(item) - 119))]
+    edited = short[:45] + "".join("z" if i % 6 == 0 else c for i, c in enumerate(short[45:75])) + short[75:]
+    rows = [(i, f"{invented(912, 30)} {q} {invented(913, 30)}") for i, q in enumerate([*quotes, middle[15:135], edited])]
+    bench = spark.createDataFrame([(1, item), (2, middle), (3, short)], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    n = len(quotes)
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {*((i, 1) for i in range(n)), (n, 2), (n + 1, 3)}
+
+
 def test_neighbours_recall_and_ties(spark):
     x = np.random.default_rng(1).normal(size=(3000, 24)).astype(np.float32)
     x[100:400] = x[100]
