@@ -18,8 +18,10 @@ import hashlib
 import os
 import pickle
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from itertools import accumulate
 from operator import add
 from typing import NamedTuple
 from uuid import uuid4
@@ -72,9 +74,12 @@ def close(a: Tokens, b: Tokens) -> Aligned:
         i += end_a <= end_b
         j += end_b <= end_a
         if end_a == end_b:
-            groups.append(f"{','.join(str(t) for t, _ in a[first_a:i])}|{','.join(str(t) for t, _ in b[first_b:j])}")
+            if i - first_a == 1 == j - first_b:
+                groups.append(f"{id_a}|{id_b}")
+            else:
+                groups.append("|".join([",".join([str(t) for t, _ in x]) for x in (a[first_a:i], b[first_b:j])]))
             first_a, first_b = i, j
-    return Aligned(";".join(groups), np.array(links, np.int64).tobytes(), len(a), len(b), len(groups))
+    return Aligned(";".join(groups), array("q", links).tobytes(), len(a), len(b), len(groups))
 
 
 class Fragment(NamedTuple):
@@ -113,10 +118,7 @@ def _follow(x: tuple[Tokens, Tokens], y: tuple[Tokens, Tokens]) -> tuple[Tokens,
 
 
 class PieceAligner(dict):
-    """Aligned tokens of a space and a piece, learned when a piece is first asked for; None if bytes differ.
-
-    The pieces asked for lately are kept: when the memory is full, the older half goes.
-    """
+    """Aligned tokens of a space and a piece, for the pieces of texts met lately; None if bytes differ."""
 
     def __init__(self, first: str, second: str):
         super().__init__()
@@ -127,50 +129,48 @@ class PieceAligner(dict):
         self.a = Tokenizer.from_file(first)
         self.a.encode_special_tokens = True
         # byte-level vocabularies write one letter for each byte
-        self.bytes_a = {i: len(token) for token, i in self.a.get_vocab().items()}
+        self.size_a = {i: len(token) for token, i in self.a.get_vocab().items()}
         self.b = SentencePieceProcessor(model_file=second)
         self.space = self.b.piece_to_id("▁")
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
+        self.size_b = list(map(len, self.bytes_b))
         self.older: dict[str, Aligned | None] = {}
 
-    def tokens(self, piece: str) -> tuple[Tokens, Tokens] | None:
-        """Tokens of both for a space and a piece, or None if theirs are not its bytes."""
-        data, found = (" " + piece).encode(), ([], [])
-        ids_b = self.b.encode(piece) if piece else [self.space]
-        if b"".join(self.bytes_b[i] for i in ids_b) != data:
-            return None
-        ids_a = self.a.encode(" " + piece, add_special_tokens=False).ids
-        for ids, size, to in ((ids_a, self.bytes_a.__getitem__, found[0]), (ids_b, lambda i: len(self.bytes_b[i]), found[1])):
-            end = 0
-            for i in ids:
-                end += size(i)
-                to.append((i, end))
-            if end != len(data):
-                return None
-        return found
-
-    def __missing__(self, piece: str) -> Aligned | None:
-        if len(self) >= CACHE_PIECES:
+    def tokens(self, pieces: list[str]) -> Iterator[tuple[Tokens, Tokens] | None]:
+        """Tokens of both for a space and each piece, or None if theirs are not its bytes."""
+        both = zip(pieces, (self.a.encode(" " + p, add_special_tokens=False) for p in pieces), self.b.encode(pieces, num_threads=1))
+        for piece, ids_a, ids_b in both:
+            data, ids_a, ids_b = (" " + piece).encode(), ids_a.ids, ids_b or [self.space]
+            ends = [list(accumulate(map(size.__getitem__, ids))) for ids, size in ((ids_a, self.size_a), (ids_b, self.size_b))]
+            same = ends[0][-1] == len(data) and b"".join([self.bytes_b[i] for i in ids_b]) == data
+            yield (list(zip(ids_a, ends[0])), list(zip(ids_b, ends[1]))) if same else None
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Makes sure that all these pieces are known."""
+        new = list({p for p in pieces if p not in self})
+        if len(self) + len(new) > CACHE_PIECES:
             self.older = self.copy()
             self.clear()
-        if piece in self.older:
-            known = self.older[piece]
-        else:
-            tokens = self.tokens(piece)
-            known = close(*tokens) if tokens else None
-        self[piece] = known
-        return known
+            new = list(set(pieces))
+        self.update((p, self.older[p]) for p in new if p in self.older)
+        new = [p for p in new if p not in self.older]
+        if new:
+            self.update(zip(new, (tokens and close(*tokens) for tokens in self.tokens(new))))
 
     def text(self, text: str) -> Aligned | None:
         """A whole text after a space."""
-        parts = list(map(self.__getitem__, pieces_of(text)))
+        pieces = pieces_of(text)
+        self.learn(pieces)
+        parts = list(map(self.__getitem__, pieces))
         return None if None in parts else joined(parts)
 
     def fragment(self, text: str, at: int, low: int, high: int) -> Fragment | None:
         """The tokens that end after byte ``low`` and up to ``high``, for a space and a text that begin at byte ``at``."""
         found, closed, end = Fragment(), [], at
-        for piece in pieces_of(text):
+        pieces = pieces_of(text)
+        self.learn(pieces)
+        for piece in pieces:
             start, end = end, end + len(piece.encode()) + 1
             if end <= low or start >= high:
                 continue
@@ -179,7 +179,7 @@ class PieceAligner(dict):
                 if closed[-1] is None:
                     return None
                 continue
-            if (tokens := self.tokens(piece)) is None:
+            if (tokens := next(self.tokens([piece]))) is None:
                 return None
             part = Fragment.of(*([(i, start + e) for i, e in x if low < start + e <= high] for x in tokens))
             if start >= low:  # it begins with a cut
