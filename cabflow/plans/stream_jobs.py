@@ -1,23 +1,23 @@
 """Jobs over the trip message log, as batch reports and as streaming queries.
 
-The batch forms read the message table once; the streaming forms read it
-as a stream of files (or Kafka), keep offsets and state in a checkpoint
-under the session's output folder, and are run here to the end of the
-available input (``availableNow``) before their stored output is read back.
+The batch forms read the message table once. The streaming forms read it as a
+stream of files, or take any other stream with its columns as ``source``, such
+as :func:`cabflow.streaming.messages.read_kafka`. They keep offsets and state in
+a checkpoint under the session's output folder, and are run here to the end of
+the available input (``availableNow``) before their stored output is read back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.functions.columns import trip_duration
 from cabflow.operators import quality
 from cabflow.operators.enrich import with_borough
-from cabflow.operators.sequence import positions_within
 from cabflow.operators.topk import top_k_per_group
 from cabflow.plans import ingest
 from cabflow.plans.inputs import dimension
@@ -25,11 +25,12 @@ from cabflow.schema import CANONICAL_COLUMNS, SERVICES
 from cabflow.session import dataset_path
 from cabflow.sources.catalog import table_path
 from cabflow.sources.sinks import write_parquet
-from cabflow.streaming import clustering, rolling
+from cabflow.streaming import blocks, clustering, rolling
 from cabflow.streaming.messages import (
-    MESSAGE_KEY, SERVICE_TOPICS, decode_messages, encode_messages, parse_messages,
-    quarantine, read_message_stream, read_message_table, write_messages,
+    MESSAGE_COLUMNS, MESSAGE_KEY, SERVICE_TOPICS, decode_messages, encode_messages, parse_messages,
+    quarantine, read_kafka, read_message_stream, read_message_table, write_messages,
 )
+from cabflow.streaming.seen import new_messages
 
 MESSAGES = "trip_messages"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -39,8 +40,10 @@ def _messages(spark, root) -> DataFrame:
     return read_message_table(spark, table_path(root, MESSAGES))
 
 
-def _stream(spark, root, max_files_per_trigger=None) -> DataFrame:
-    return read_message_stream(spark, table_path(root, MESSAGES), max_files_per_trigger)
+def _stream(spark, root, max_files_per_trigger=None, source: DataFrame | None = None) -> DataFrame:
+    if source is None:
+        return read_message_stream(spark, table_path(root, MESSAGES), max_files_per_trigger)
+    return source.select(*MESSAGE_COLUMNS)
 
 
 def _run(writer, checkpoint: str, path: str | None = None, available_now: bool = True):
@@ -53,13 +56,32 @@ def _run(writer, checkpoint: str, path: str | None = None, available_now: bool =
     return query
 
 
+def _store_epoch(rows: DataFrame, epoch: int, out: str) -> None:
+    """Stores the rows of a micro-batch; if it runs again, they replace what it stored before."""
+    (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(out))
+
+
+def _epochs(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """What all micro-batches stored, with their ``epoch``; no rows if there was no input."""
+    spark.createDataFrame([], f"{schema}, epoch int").write.mode("append").partitionBy("epoch").parquet(out)
+    return spark.read.schema(f"{schema}, epoch int").parquet(out)
+
+
 # ---- decoding and encoding ----------------------------------------------------------
 
-def decode_trip_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Distinct messages of both topics parsed into trip fields; bad ones quarantined."""
+def decode_trip_messages(spark: SparkSession, root: str, out: str | None = None,
+                         bootstrap_servers: str | None = None) -> DataFrame:
+    """Distinct messages of both topics parsed into trip fields; bad ones quarantined.
+
+    With ``bootstrap_servers`` the topics themselves are read, from their
+    earliest offsets to the latest, instead of the stored message table.
+    """
     out = out or dataset_path(spark, root, "message_quarantine")
-    write_parquet(quarantine(_messages(spark, root)), out)
-    return decode_messages(_messages(spark, root))
+    messages = (read_kafka(spark, bootstrap_servers, SERVICE_TOPICS.values(), stream=False) if bootstrap_servers
+                else _messages(spark, root))
+    write_parquet(quarantine(messages), out)
+    return decode_messages(messages)
 
 
 def valid_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -85,17 +107,23 @@ def encode_trip_messages(spark: SparkSession, root: str, service: str = "yellow"
 
 # ---- re-sequencing and rolling statistics -------------------------------------------
 
-def reorder_blocks(valid: DataFrame, block: int = 100) -> DataFrame:
-    """Blocks of ``block`` arrivals per topic partition, each sorted by event time."""
-    numbered = positions_within(valid, ["topic", "partition"], ["offset"], "_n")
-    blocked = numbered.withColumn("block", F.floor((F.col("_n") - 1) / F.lit(block)).cast("long"))
-    w = Window.partitionBy("topic", "partition", "block").orderBy("event_time", "offset")
-    return blocked.select("topic", "partition", "offset", "block",
-                          F.row_number().over(w).cast("int").alias("position"), "event_time")
+def stream_reorder_blocks(spark: SparkSession, root: str, out: str | None = None,
+                          max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Blocks of 100 arrivals of each topic partition in order of event time.
+
+    Full blocks are stored as they are completed. The last, unfinished block of
+    each partition is returned with them, and goes on filling when the stream
+    is started again.
+    """
+    out = out or dataset_path(spark, root, "stream_reorder_blocks")
+    waiting = out + "_waiting"
 
+    def store(batch: DataFrame, epoch: int):
+        valid = parse_messages(batch).where(F.col("valid"))
+        _store_epoch(blocks.reorder_batch(valid, waiting, epoch), epoch, out)
 
-def stream_reorder_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return reorder_blocks(valid_messages(spark, root))
+    _run(_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(store), out + "_checkpoint")
+    return _epochs(spark, out, blocks.SCHEMA).drop("epoch").unionByName(blocks.waiting_blocks(spark, waiting))
 
 
 def rolling_borough_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -124,44 +152,44 @@ def _read_csv(spark, path, schema: T.StructType, key: str) -> DataFrame:
 
 
 def _run_rolling(spark: SparkSession, root: str, out: str, key: str, stats: Callable[[DataFrame, rolling.Roll], DataFrame],
-                 max_files_per_trigger: int | None) -> DataFrame:
+                 max_files_per_trigger: int | None, source: DataFrame | None) -> DataFrame:
     """Appends ``stats`` of every new valid message to CSV by ``key`` and reads all of them back."""
     def append(batch: DataFrame, epoch: int):
-        batch = batch.persist()
-        valid = parse_messages(batch).where(F.col("valid"))
+        fresh = new_messages(batch, out + "_seen", epoch).persist()
+        valid = parse_messages(fresh).where(F.col("valid"))
         _append_csv(stats(valid, rolling.roll_on(out + "_latest", epoch)), key, epoch, out)
-        batch.unpersist()
+        fresh.unpersist()
 
-    messages = dedup_stream(_stream(spark, root, max_files_per_trigger))
-    _run(messages.writeStream.outputMode("append").foreachBatch(append), out + "_checkpoint")
+    _run(_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(append), out + "_checkpoint")
     return _read_csv(spark, out, rolling.output_schema(key), key)
 
 
 def stream_borough_stats(spark: SparkSession, root: str, out: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Rolling borough statistics over the message stream, appended to per-borough CSV."""
     out = out or dataset_path(spark, root, "stream_borough_stats")
     zones = dimension(spark, root, "taxi_zones")
     return _run_rolling(spark, root, out, "borough",
-                        lambda valid, roll: rolling.rolling_borough_stats(valid, zones, roll=roll), max_files_per_trigger)
+                        lambda valid, roll: rolling.rolling_borough_stats(valid, zones, roll=roll),
+                        max_files_per_trigger, source)
 
 
 def stream_location_stats(spark: SparkSession, root: str, out: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Rolling per-zone statistics over the message stream, appended to per-location CSV."""
     out = out or dataset_path(spark, root, "stream_location_stats")
     return _run_rolling(spark, root, out, "location",
-                        lambda valid, roll: rolling.rolling_location_stats(valid, roll=roll), max_files_per_trigger)
+                        lambda valid, roll: rolling.rolling_location_stats(valid, roll=roll), max_files_per_trigger, source)
 
 
 # ---- top locations ------------------------------------------------------------------
 
-def top_locations(valid: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
-    ends = (valid.select(F.lit("pickup").alias("side"), F.col("pulocationid").alias("location_id"))
+def location_counts(valid: DataFrame) -> DataFrame:
+    """Trips by pickup and by drop-off zone: ``side, location_id, trips``."""
+    return (valid.select(F.lit("pickup").alias("side"), F.col("pulocationid").alias("location_id"))
                  .unionAll(valid.select(F.lit("dropoff").alias("side"), F.col("dolocationid").alias("location_id")))
-                 .where(F.col("location_id").isNotNull()))
-    counts = ends.groupBy("side", "location_id").agg(F.count(F.lit(1)).alias("trips"))
-    return rank_locations(counts, zones, k)
+                 .where(F.col("location_id").isNotNull())
+                 .groupBy("side", "location_id").agg(F.count(F.lit(1)).alias("trips")))
 
 
 def rank_locations(counts: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
@@ -170,32 +198,23 @@ def rank_locations(counts: DataFrame, zones: DataFrame, k: int = 10) -> DataFram
     return named.select("side", F.col("rank").cast("int").alias("rank"), "location_id", "trips", "borough")
 
 
-def dedup_stream(stream: DataFrame) -> DataFrame:
-    """Drops redelivered copies of a message, however late they come.
-
-    A message that is late itself is kept, so there is no watermark, and the
-    state holds the topic, partition and offset of every message.
-    """
-    return stream.dropDuplicates(list(MESSAGE_KEY))
-
-
 def stream_top_locations(spark: SparkSession, root: str, out: str | None = None,
-                         max_files_per_trigger: int | None = None, k: int = 10) -> DataFrame:
+                         max_files_per_trigger: int | None = None, k: int = 10, source: DataFrame | None = None) -> DataFrame:
     """Running top pickup and drop-off zones, reported after every trigger."""
     out = out or dataset_path(spark, root, "stream_top_locations")
     zones = dimension(spark, root, "taxi_zones")
-    valid = parse_messages(dedup_stream(_stream(spark, root, max_files_per_trigger))).where(F.col("valid"))
-    ends = (valid.select(F.lit("pickup").alias("side"), F.col("pulocationid").alias("location_id"))
-                 .unionAll(valid.select(F.lit("dropoff").alias("side"), F.col("dolocationid").alias("location_id")))
-                 .where(F.col("location_id").isNotNull()))
-    counts = ends.groupBy("side", "location_id").agg(F.count(F.lit(1)).alias("trips"))
 
     def report(batch: DataFrame, epoch: int):
-        ranked = rank_locations(batch, zones, k).withColumn("epoch", F.lit(epoch))
-        ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out)
-
-    _run(counts.writeStream.outputMode("complete").foreachBatch(report), out + "_checkpoint")
-    reported = spark.read.parquet(out)
+        valid = parse_messages(new_messages(batch, out + "_seen", epoch)).where(F.col("valid"))
+        counts = location_counts(valid)
+        if epoch:  # the totals of the micro-batch before, in two folders that take turns
+            counts = (counts.unionByName(spark.read.parquet(f"{out}_totals/{(epoch - 1) % 2}"))
+                      .groupBy("side", "location_id").agg(F.sum("trips").alias("trips")))
+        counts.write.mode("overwrite").parquet(f"{out}_totals/{epoch % 2}")
+        _store_epoch(rank_locations(spark.read.parquet(f"{out}_totals/{epoch % 2}"), zones, k), epoch, out)
+
+    _run(_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(report), out + "_checkpoint")
+    reported = _epochs(spark, out, "side string, rank int, location_id int, trips long, borough string")
     last = reported.agg(F.max("epoch")).first()[0]
     return reported.where(F.col("epoch") == last).drop("epoch")
 
@@ -205,14 +224,14 @@ def stream_top_locations(spark: SparkSession, root: str, out: str | None = None,
 FEATURE_INPUTS = ("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "passenger_count")
 
 
-def feature_vectors(valid: DataFrame) -> DataFrame:
-    """[distance, fare, passengers, minutes, tip] of complete messages; a missing tip is 0."""
+def feature_vectors(valid: DataFrame, *also: str) -> DataFrame:
+    """[distance, fare, passengers, minutes, tip] of complete messages; a missing tip is 0. ``also`` names more columns to keep."""
     complete = valid.na.drop(subset=list(FEATURE_INPUTS))
     minutes = trip_duration(F.col("pickup_datetime"), F.col("dropoff_datetime"), "minutes")
     features = F.array(F.col("trip_distance"), F.col("fare_amount"), F.col("passenger_count"), minutes,
                        F.coalesce(F.col("tip_amount"), F.lit(0.0)))
     return complete.select("topic", "partition", "offset", "msg_timestamp", "event_time",
-                           features.alias("features"))
+                           features.alias("features"), *also)
 
 
 def trip_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -220,34 +239,61 @@ def trip_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 LATE_SECONDS = 2 * 3600
+MEANS = ("mean_distance", "mean_fare", "mean_passengers", "mean_minutes", "mean_tip")
+
+
+def _window_sums(features: DataFrame, length: str, slide: str, *also) -> DataFrame:
+    """Rows and sums of features per event-time window, late rows left out."""
+    on_time = features.where(trip_duration(F.col("event_time"), F.col("msg_timestamp")) <= LATE_SECONDS)
+    # Spark takes one window an operator, and ``also`` may hold another
+    return on_time.withColumn("w", F.window("event_time", length, slide)).groupBy("w", *also).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.col("features")[i]).alias(name) for i, name in enumerate(MEANS)])
+
+
+def _means(sums: DataFrame) -> DataFrame:
+    return sums.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                       F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+                       "n", *[(F.col(name) / F.col("n")).alias(name) for name in MEANS])
 
 
 def window_means(features: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Count and feature means per sliding event-time window, late rows left out."""
-    on_time = features.where(trip_duration(F.col("event_time"), F.col("msg_timestamp")) <= LATE_SECONDS)
-    grouped = on_time.groupBy(F.window("event_time", length, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(F.col("features")[i]).alias(name) for i, name in enumerate(
-            ["mean_distance", "mean_fare", "mean_passengers", "mean_minutes", "mean_tip"])])
-    return grouped.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                          F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                          "n", "mean_distance", "mean_fare", "mean_passengers", "mean_minutes", "mean_tip")
+    return _means(_window_sums(features, length, slide))
+
 
+def stream_window_means(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None,
+                        source: DataFrame | None = None, length: str = "1 hour", slide: str = "15 minutes",
+                        delay: str = "1 hour") -> DataFrame:
+    """Count and feature means per sliding event-time window over the message stream.
 
-def stream_window_means(spark: SparkSession, root: str) -> DataFrame:
-    return window_means(trip_feature_vectors(spark, root))
+    Sums are kept by window and hour of arrival. The watermark is on the
+    arrival, as an event's own time can be wrong by years. Once arrivals are
+    ``delay`` past an hour, its sums are final and leave the state, together
+    with the offsets that tell copies; what comes later still is left out.
+    """
+    out = out or dataset_path(spark, root, "stream_window_means")
+    arrived = F.col("msg_timestamp").cast("timestamp")  # watermarks need an instant
+    messages = (_stream(spark, root, max_files_per_trigger, source).withColumn("arrived", arrived)
+                .withWatermark("arrived", delay).dropDuplicates([*MESSAGE_KEY, "arrived"]))
+    features = feature_vectors(parse_messages(messages, "arrived").where(F.col("valid")), "arrived")
+    sums = _window_sums(features, length, slide, F.window("arrived", "1 hour").alias("hour"))
+    _run(sums.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: _store_epoch(batch, epoch, out)),
+         out + "_checkpoint")
+    span = "struct<start: timestamp, end: timestamp>"
+    stored = _epochs(spark, out, f"w {span}, hour {span}, n long, " + ", ".join(f"{m} double" for m in MEANS))
+    # an hour's sums were stored again whenever they changed
+    newest = stored.groupBy("w", "hour").agg(F.max_by(F.struct("n", *MEANS), "epoch").alias("s")).select("w", "s.*")
+    return _means(newest.groupBy("w").agg(*[F.sum(c).alias(c) for c in ("n", *MEANS)]))
 
 
 def _stream_features(spark, root, max_files_per_trigger=None) -> DataFrame:
-    valid = parse_messages(dedup_stream(_stream(spark, root, max_files_per_trigger))).where(F.col("valid"))
-    return feature_vectors(valid)
+    messages = _stream(spark, root, max_files_per_trigger).dropDuplicates(list(MESSAGE_KEY))
+    return feature_vectors(parse_messages(messages).where(F.col("valid")))
 
 
 def _run_snapshots(spark, emitted: DataFrame, out: str) -> DataFrame:
-    def store(batch: DataFrame, epoch: int):
-        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out))
-    _run(emitted.writeStream.outputMode("append").foreachBatch(store), out + "_checkpoint")
+    _run(emitted.writeStream.outputMode("append").foreachBatch(lambda batch, epoch: _store_epoch(batch, epoch, out)),
+         out + "_checkpoint")
     return spark.read.parquet(out)
 
 
@@ -297,23 +343,37 @@ def clean_messages(decoded: DataFrame) -> DataFrame:
     return quality.clean_trips(trips, STREAM_SERVICES).select(*INGESTED_COLUMNS)
 
 
+def insert_new(rows: DataFrame, path: str) -> None:
+    """Adds the messages to the table under ``path`` that it does not hold yet.
+
+    Topic, partition and offset identify a message, whose content never
+    changes. A write that was cut short is completed when it runs again. Of the
+    table, only files that reach into the rows' range of offsets are read.
+    """
+    rows = rows.dropDuplicates(list(MESSAGE_KEY)).persist()
+    rows.sparkSession.createDataFrame([], rows.schema).write.mode("append").partitionBy("topic", "partition").parquet(path)
+    low, high = rows.agg(F.min("offset"), F.max("offset")).first()
+    if low is not None:
+        held = (rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("offset").between(low, high))
+                .select(*MESSAGE_KEY))
+        (rows.join(held, list(MESSAGE_KEY), "left_anti").write.mode("append").partitionBy("topic", "partition").parquet(path))
+    rows.unpersist()
+
+
 def stream_ingest_trips(spark: SparkSession, root: str, out: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Appends valid clean messages to a trip table exactly once; quarantines invalid ones with their text.
+                        max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Merges valid clean messages into a trip table; quarantines invalid ones with their text.
 
-    Copies are dropped by the stream's de-duplication state; each
-    micro-batch is written as its own partition, replaced if the batch is
-    replayed, so the table never holds a message twice.
+    The tables hold a message once, however often it is delivered and wherever
+    the stream starts again, also if its checkpoint was lost.
     """
     out = out or dataset_path(spark, root, "stream_trips")
-    messages = dedup_stream(_stream(spark, root, max_files_per_trigger))
 
     def merge(batch: DataFrame, epoch: int):
-        batch = batch.cache()
-        for rows, path in ((clean_messages(parse_messages(batch)), out), (quarantine(batch), out + "_quarantine")):
-            (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+        batch = batch.persist()
+        insert_new(clean_messages(parse_messages(batch)), out)
+        insert_new(quarantine(batch), out + "_quarantine")
         batch.unpersist()
 
-    _run(messages.writeStream.outputMode("append").foreachBatch(merge), out + "_checkpoint")
+    _run(_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(merge), out + "_checkpoint")
     return spark.read.parquet(out).select(*INGESTED_COLUMNS)

@@ -18,6 +18,7 @@ from cabflow.operators.sequence import positions_within
 from cabflow.schema import CANONICAL_COLUMNS
 
 MESSAGE_KEY = ("topic", "partition", "offset")
+MESSAGE_COLUMNS = ("topic", "partition", "offset", "msg_timestamp", "msg_key", "msg_value")
 ARRIVAL_ORDER = ("msg_timestamp", "topic", "partition", "offset")
 
 # Topic of each service's messages, and the service of each topic.
@@ -53,16 +54,22 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics, starting_offsets: str = "earliest",
-               max_offsets_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, stream: bool = True) -> DataFrame:
     """Subscribes to ``topics`` from the earliest offset, as message-table columns.
 
-    Needs the Spark Kafka connector on the classpath.
+    Without ``stream``, everything up to the latest offsets is read once. Needs
+    the Spark Kafka connector on the classpath.
     """
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-                   .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
-    if max_offsets_per_trigger:
+    reader = ((spark.readStream if stream else spark.read).format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
+    if stream and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load()
+    return from_kafka(reader.load())
+
+
+def from_kafka(raw: DataFrame) -> DataFrame:
+    """The columns of the Kafka source as those of a message table."""
     return raw.select("topic", "partition", "offset",
                       F.col("timestamp").cast("timestamp_ntz").alias("msg_timestamp"),
                       F.col("key").cast("string").alias("msg_key"),
@@ -143,8 +150,8 @@ def source_of(topic: Column) -> Column:
     return out.otherwise(F.regexp_extract(topic, r"([^.]+)$", 1))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Parses each message's JSON into typed trip fields (no de-duplication).
+def parse_messages(messages: DataFrame, *also: str) -> DataFrame:
+    """Parses each message's JSON into typed trip fields (no de-duplication). ``also`` names more columns to keep.
 
     ``valid`` is false when the value is NULL or not a JSON object; then the
     parsed fields are NULL and ``event_time`` is the arrival time.
@@ -168,7 +175,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "tip_amount": _num(mm, "tip_amount"),
         "total_amount": _num(mm, "total_amount"),
     }
-    return parsed.withColumns(cols).select(*DECODED_COLUMNS)
+    return parsed.withColumns(cols).select(*DECODED_COLUMNS, *also)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

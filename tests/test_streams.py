@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.sequence import positions_within
 from cabflow.plans import stream_jobs
-from cabflow.streaming import clustering
-from cabflow.streaming.messages import decode_messages, encode_messages, parse_messages
+from cabflow.streaming import blocks, clustering, seen
+from cabflow.streaming.messages import decode_messages, encode_messages, from_kafka, parse_messages
 from tests.oracle import assert_same_frames, rows_of_spark
 
 
@@ -175,9 +175,13 @@ def test_late_files_lose_no_message(spark, small, scratch_dir):
         assert [(r["location_id"], r["trips"]) for r in rows] == want
 
 
-def test_reorder_blocks(spark, small):
-    rows = stream_jobs.stream_reorder_blocks(spark, small).toPandas()
-    valid = stream_jobs.valid_messages(spark, small).toPandas().sort_values(["topic", "partition", "offset"])
+def test_reorder_blocks(spark, small, scratch_dir):
+    root = _split_messages(spark, small, scratch_dir + "/in", parts=5)
+    for most in (1, 2):  # the second run finds nothing new, and the last blocks are still there
+        rows = stream_jobs.stream_reorder_blocks(spark, root, out=scratch_dir + "/out", max_files_per_trigger=most).toPandas()
+    valid = stream_jobs.valid_messages(spark, small)
+    assert_same_frames(spark.createDataFrame(rows, blocks.SCHEMA), blocks.reorder_blocks(valid))
+    valid = valid.toPandas().sort_values(["topic", "partition", "offset"])
     valid["n"] = valid.groupby(["topic", "partition"]).cumcount()
     valid["block"] = valid["n"] // 100
     valid = valid.sort_values(["topic", "partition", "block", "event_time", "offset"])
@@ -187,6 +191,70 @@ def test_reorder_blocks(spark, small):
     assert (merged["block"] == merged["block_x"]).all() and (merged["position"] == merged["position_x"]).all()
 
 
+def test_blocks_fill_over_batches(spark, scratch_dir):
+    rng = np.random.default_rng(2)
+    times = pd.Timestamp("2024-01-01") + pd.to_timedelta(rng.integers(0, 50, 23), "s")
+    rows = [("t", i % 2, i // 2, t.to_pydatetime()) for i, t in enumerate(times)]
+    frame = lambda part: spark.createDataFrame(part, "topic string, partition int, offset long, event_time timestamp_ntz")
+    passed = []
+    for epoch, (low, high) in enumerate([(0, 3), (2, 4), (4, 4), (4, 17), (17, 23)]):  # with repeats and an empty one
+        for _ in range(2):  # each runs again after its end
+            done = [tuple(r) for r in blocks.reorder_batch(frame(rows[low:high]), scratch_dir, epoch, size=4).collect()]
+        passed += done
+    waiting = [tuple(r) for r in blocks.waiting_blocks(spark, scratch_dir, size=4).collect()]
+    assert sorted(passed + waiting) == sorted(tuple(r) for r in blocks.reorder_blocks(frame(rows), 4).collect())
+    assert len(passed) == 20 and len(waiting) == 3
+
+
+def test_seen_offsets_stay_few(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(seen, "BLOCK_OFFSETS", 16)
+    frame = lambda offsets: spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets], "topic string, partition int, offset long")
+    known: set[int] = set()
+    # repeats, a gap that a late first copy fills, and an empty micro-batch
+    for epoch, offsets in enumerate([[*range(40), 3], [*range(30, 60), *range(70, 90)], [], [5, 65, 95], [*range(60, 100)]]):
+        for _ in range(2):
+            fresh = [r["offset"] for r in seen.new_messages(frame(offsets), scratch_dir, epoch).where("partition = 1").collect()]
+        assert sorted(fresh) == sorted(set(offsets) - known)
+        known |= set(offsets)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/0").collect()) == [("t", 0, 0, 99), ("t", 1, 0, 99)]
+
+
+def test_jobs_take_other_sources(spark, small, scratch_dir):
+    """The same messages as a broker gives them, here from JSON files with a broker's columns."""
+    raw = spark.read.parquet(small + "/trip_messages.parquet").select(
+        "topic", "partition", "offset", F.col("msg_timestamp").cast("timestamp").alias("timestamp"),
+        F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    raw.repartition(3).write.json(scratch_dir + "/broker")
+    source = from_kafka(spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "2").json(scratch_dir + "/broker"))
+    valid = stream_jobs.valid_messages(spark, small)
+    got = stream_jobs.stream_ingest_trips(spark, small, out=scratch_dir + "/trips", source=source)
+    assert_same_frames(got, stream_jobs.clean_messages(valid))
+    got = stream_jobs.stream_top_locations(spark, small, out=scratch_dir + "/top", source=source)
+    assert_same_frames(got, stream_jobs.stream_top_locations(spark, small, out=scratch_dir + "/files"))
+
+
+def test_ingest_after_a_lost_checkpoint(spark, small, scratch_dir):
+    root = _split_messages(spark, small, scratch_dir + "/in")
+    out = scratch_dir + "/trips"
+    first = stream_jobs.stream_ingest_trips(spark, root, out=out, max_files_per_trigger=1).count()
+    os.rename(out + "_checkpoint", out + "_lost")
+    again = stream_jobs.stream_ingest_trips(spark, root, out=out, max_files_per_trigger=3)
+    assert again.count() == first and again.select("topic", "partition", "offset").distinct().count() == first
+    bad = spark.read.parquet(out + "_quarantine")
+    assert 0 < bad.count() == bad.select("topic", "partition", "offset").distinct().count()
+
+
+def test_window_means_of_a_stream(spark, small, scratch_dir, monkeypatch):
+    run, queries = stream_jobs._run, []
+    monkeypatch.setattr(stream_jobs, "_run", lambda *args: queries.append(run(*args)))
+    root = _split_messages(spark, small, scratch_dir + "/in", parts=5)
+    for most in (1, 2):
+        got = stream_jobs.stream_window_means(spark, root, out=scratch_dir + "/out", max_files_per_trigger=most)
+    assert_same_frames(got, stream_jobs.window_means(stream_jobs.trip_feature_vectors(spark, small)))
+    kept = [o for p in queries[0].recentProgress for o in p["stateOperators"]]  # hours that are over leave the state
+    assert sum(o["numRowsRemoved"] for o in kept) > kept[-1]["numRowsTotal"]
+
+
 def test_kmeans_matches_sequential(spark, small):
     feats = stream_jobs.trip_feature_vectors(spark, small).toPandas().sort_values(
         ["msg_timestamp", "topic", "partition", "offset"])
