@@ -73,13 +73,14 @@ def select_source_years(df: DataFrame, years: tuple[int, int]) -> DataFrame:
     return df.where(y.between(years[0], years[1]))
 
 
-def to_canonical(df: DataFrame, service: str | ServiceSpec) -> DataFrame:
+def to_canonical(df: DataFrame, service: str | ServiceSpec, **also: str) -> DataFrame:
     """Maps a raw table of one service onto the canonical trip schema.
 
     Names match without regard to case. Zone ids and passenger counts keep
     only whole values (``79.0`` becomes 79; NaN and fractions become NULL);
     NaN in any double becomes NULL; a fact the service does not record is
-    NULL; ``year`` is the pickup's calendar year.
+    NULL; ``year`` is the pickup's calendar year. ``also`` names columns to
+    keep beside the canonical ones, as ``new_name="column"``.
     """
     spec = SERVICES[service] if isinstance(service, str) else service
 
@@ -114,8 +115,9 @@ def to_canonical(df: DataFrame, service: str | ServiceSpec) -> DataFrame:
         text(spec.license).alias("hvfhs_license_num"),
         text("source_file").alias("source_file"),
         F.year(pickup).alias("year"),
+        *[F.col(column).alias(name) for name, column in also.items()],
     )
-    return out.select(*CANONICAL_COLUMNS)
+    return out.select(*CANONICAL_COLUMNS, *also)
 
 
 def union_services(frames: Mapping[str, DataFrame] | Iterable[DataFrame],

@@ -94,7 +94,7 @@ def augmented_yellow(spark: SparkSession, root: str) -> DataFrame:
 
 def _year_partitions(path: str) -> list[int]:
     years = set()
-    for file_path, _ in list_parquet_files(path):
+    for file_path, *_ in list_parquet_files(path):
         for part in file_path.split("/"):
             if part.startswith("year="):
                 years.add(int(part[len("year="):]))

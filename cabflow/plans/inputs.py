@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabflow.operators.canonical import select_source_years, to_canonical, union_services
 from cabflow.schema import SERVICE_NAMES, SERVICES
 from cabflow.sources.catalog import read_table, table_path
-from cabflow.sources.files import ValidatedScan, scan_valid_parquet
+from cabflow.sources.files import ValidatedScan, files_of_years, read_footers, scan_valid_parquet
 
 
 def service_table(service: str) -> str:
@@ -36,6 +36,9 @@ def canonical_service(spark: SparkSession, root: str, service: str,
 def canonical_all(spark: SparkSession, root: str, services=SERVICE_NAMES,
                   ingest_years: bool = False) -> DataFrame:
     """Canonical rows of several services; with ``ingest_years`` only their ingest files."""
+    # the footers of all services are checked together
+    read_footers(spark, [f for s in services for f in files_of_years(
+        table_path(root, service_table(s)), SERVICES[s].ingest_years if ingest_years else None)])
     frames = [canonical_service(spark, root, s, SERVICES[s].ingest_years if ingest_years else None)
               for s in services]
     return union_services(frames)

@@ -9,6 +9,7 @@ the available input (``availableNow``) before their stored output is read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from cabflow.operators import quality
 from cabflow.operators.enrich import with_borough
 from cabflow.operators.topk import top_k_per_group
 from cabflow.plans import ingest
+from cabflow.plans.canonical_sql import CLEAN_TRIPS_SQL
 from cabflow.plans.inputs import dimension
 from cabflow.schema import CANONICAL_COLUMNS, SERVICES
 from cabflow.session import dataset_path
@@ -219,6 +221,75 @@ def stream_top_locations(spark: SparkSession, root: str, out: str | None = None,
     return reported.where(F.col("epoch") == last).drop("epoch")
 
 
+# ---- demand monitor -------------------------------------------------------------------
+
+def usual_demand(trips: DataFrame, zones: DataFrame, year: int) -> DataFrame:
+    """Mean trips per service, borough, weekday and hour over the dates of ``year``."""
+    dates = [dt.date(year, 1, 1) + dt.timedelta(i) for i in range(366)]
+    n_dates = F.element_at(F.array(*[F.lit(sum(d.year == year and d.weekday() == w for d in dates)) for w in range(7)]),
+                           F.col("weekday") + 1)
+    by_zone = (trips.where(F.col("year") == year)
+               .groupBy("service", "pulocationid", F.weekday("pickup_datetime").alias("weekday"), F.hour("pickup_datetime").alias("hour"))
+               .agg(F.count(F.lit(1)).alias("trips")))
+    return (with_borough(by_zone, zones, "pulocationid").groupBy("service", "borough", "weekday", "hour")
+            .agg((F.sum("trips") / F.first(n_dates)).alias("usual_trips")))
+
+
+def hourly_demand(valid: DataFrame, zones: DataFrame) -> DataFrame:
+    """Messages per hour of their event, service and borough."""
+    by_zone = (valid.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start"),
+                             F.col("source").alias("service"), "pulocationid").agg(F.count(F.lit(1)).alias("trips")))
+    return (with_borough(by_zone, zones, "pulocationid").groupBy("hour_start", "service", "borough")
+            .agg(F.sum("trips").alias("trips")))
+
+
+def stream_demand_monitor(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None,
+                          source: DataFrame | None = None, usual_year: int = 2023) -> DataFrame:
+    """Hourly trips per borough and service from the message stream, next to the usual number.
+
+    Every micro-batch stores the new totals of the hours that it changes, so an
+    hour that was reported is corrected when messages come late.
+    """
+    out = out or dataset_path(spark, root, "stream_demand_monitor")
+    zones = dimension(spark, root, "taxi_zones")
+    schema = "hour_start timestamp_ntz, service string, borough string, trips long"
+    key = ["hour_start", "service", "borough"]
+
+    def newest(before: int | None = None) -> DataFrame:
+        stored = _epochs(spark, out, schema)
+        stored = stored if before is None else stored.where(F.col("epoch") < before)
+        return stored.groupBy(*key).agg(F.max_by("trips", "epoch").alias("trips"))
+
+    def correct(batch: DataFrame, epoch: int):
+        valid = parse_messages(new_messages(batch, out + "_seen", epoch)).where(F.col("valid"))
+        known = newest(epoch).withColumnRenamed("trips", "_known")
+        changed = hourly_demand(valid, zones).join(known, key, "left")
+        _store_epoch(changed.select(*key, (F.col("trips") + F.coalesce("_known", F.lit(0))).alias("trips")), epoch, out)
+
+    _run(_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(correct), out + "_checkpoint")
+    usual = usual_demand(ingest.clean_trips(spark, root, services=tuple(STREAM_SERVICES)), zones, usual_year)
+    hours = newest().withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
+    return (hours.join(usual, ["service", "borough", "weekday", "hour"], "left")
+            .select(*key, "trips", F.coalesce("usual_trips", F.lit(0.0)).alias("usual_trips")))
+
+
+STREAM_DEMAND_MONITOR_SQL = f"""
+WITH zone AS (SELECT LocationID AS id, min(Borough) AS borough FROM taxi_zones GROUP BY 1),
+usual AS (
+  SELECT service, coalesce(borough, 'Unknown') AS borough, isodow(pickup_datetime) AS d, hour(pickup_datetime) AS h, count(*) AS n
+  FROM ({CLEAN_TRIPS_SQL}) LEFT JOIN zone ON id = pulocationid WHERE year = 2023 GROUP BY ALL),
+dates AS (SELECT isodow(day) AS d, count(*) AS n_dates
+          FROM (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS day) GROUP BY 1),
+now AS (
+  SELECT date_trunc('hour', event_time) AS hour_start, source AS service, coalesce(borough, 'Unknown') AS borough, count(*) AS trips
+  FROM valid_messages LEFT JOIN zone ON id = pulocationid GROUP BY ALL)
+SELECT hour_start, now.service, now.borough, trips, coalesce(n / n_dates, 0) AS usual_trips
+FROM now LEFT JOIN usual ON usual.service = now.service AND usual.borough = now.borough
+     AND usual.d = isodow(hour_start) AND h = hour(hour_start)
+LEFT JOIN dates ON dates.d = isodow(hour_start)
+"""
+
+
 # ---- feature vectors, windows and clusters --------------------------------------------
 
 FEATURE_INPUTS = ("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "passenger_count")

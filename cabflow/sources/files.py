@@ -7,8 +7,9 @@ valid files, so the scan works in three steps:
 
 1. list the candidate files (metadata only) and pick them by the year in
    their name;
-2. check every footer in a distributed ``mapInPandas`` task, setting aside
-   empty and unreadable files;
+2. check every new footer in a distributed ``mapInPandas`` task, setting aside
+   empty and unreadable files; what was found is remembered while a file keeps
+   its size and time of change;
 3. read each group of files that share a footer schema on its own, cast the
    groups to one reconciled schema and union them by name.
 """
@@ -38,8 +39,12 @@ FOOTER_SCHEMA = T.StructType([
 ])
 
 
-def list_parquet_files(path: str, suffix: str = ".parquet") -> list[tuple[str, int]]:
-    """All data files under ``path`` (a file or a folder), with sizes.
+# Path, size and time of the last change in nanoseconds.
+DataFile = tuple[str, int, int]
+
+
+def list_parquet_files(path: str, suffix: str = ".parquet") -> list[DataFile]:
+    """All data files under ``path`` (a file or a folder), with sizes and times of change.
 
     Zero-byte files are listed too, so that they can be reported as empty.
     Hidden and bookkeeping files (``_`` or ``.`` prefixes) are skipped.
@@ -47,7 +52,7 @@ def list_parquet_files(path: str, suffix: str = ".parquet") -> list[tuple[str, i
     fs, inner, prefix = filesystem(path)
     info = fs.get_file_info(inner)
     if info.type == pafs.FileType.File:
-        return [(prefix + inner, info.size)]
+        return [(prefix + inner, info.size, info.mtime_ns or 0)]
     if info.type == pafs.FileType.NotFound:
         raise FileNotFoundError(path)
     out = []
@@ -59,7 +64,7 @@ def list_parquet_files(path: str, suffix: str = ".parquet") -> list[tuple[str, i
             continue
         if suffix and not name.endswith(suffix) and "=" not in item.path:
             continue
-        out.append((prefix + item.path, item.size))
+        out.append((prefix + item.path, item.size, item.mtime_ns or 0))
     return sorted(out)
 
 
@@ -94,12 +99,23 @@ def _check_footers(batches):
         yield out.astype({"rows": "Int64"})
 
 
-def check_footers(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
-    """One row per file: ``ok``, ``empty`` or ``unreadable``, with its footer schema, read on the executors."""
-    ship_package(spark)
-    listing = spark.createDataFrame(files, "path string, size long")
-    slices = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
-    return listing.repartition(slices).mapInPandas(_check_footers, FOOTER_SCHEMA)
+#: Footers read by this process: a small row for each file.
+_known_footers: dict[DataFile, tuple] = {}
+
+
+def read_footers(spark: SparkSession, files: list[DataFile]) -> list[tuple]:
+    """One row per file as in ``FOOTER_SCHEMA``: ``ok``, ``empty`` or ``unreadable``, and its schema.
+
+    Footers that are not known yet are read on the executors, in one job.
+    """
+    new = [f for f in files if f not in _known_footers]
+    if new:
+        ship_package(spark)
+        slices = max(1, min(len(new), spark.sparkContext.defaultParallelism * 4))
+        listing = spark.createDataFrame([f[:2] for f in new], "path string, size long").repartition(slices)
+        found = {row["path"]: tuple(row) for row in listing.mapInPandas(_check_footers, FOOTER_SCHEMA).collect()}
+        _known_footers.update({f: found[f[0]] for f in new})
+    return [_known_footers[f] for f in files]
 
 
 @dataclass
@@ -177,31 +193,34 @@ def scan_drifting(spark: SparkSession, groups: list[list[str]], lower: bool = Tr
     return out
 
 
+def files_of_years(path: str, years: tuple[int, int] | None = None) -> list[DataFile]:
+    """Data files under ``path``, without those whose name carries a year outside ``years``."""
+    files = list_parquet_files(path)
+    if years is None:
+        return files
+    return [f for f in files if (year := file_name_year(f[0])) is None or years[0] <= year <= years[1]]
+
+
 def scan_valid_parquet(spark: SparkSession, path: str, years: tuple[int, int] | None = None,
                        lower: bool = False) -> ValidatedScan:
     """Reads every readable Parquet file under ``path``.
 
     Files whose name carries a year outside ``years`` are not opened. Empty
     and unreadable files are set aside in ``skipped``; if no file is
-    readable the scan fails. Files are grouped by footer schema and read
-    with :func:`scan_drifting`.
+    readable the scan fails. A table whose readable files hold no rows has
+    none. Files are grouped by footer schema and read with :func:`scan_drifting`.
     """
-    files = list_parquet_files(path)
-    if years is not None:
-        lo, hi = years
-        files = [(p, s) for p, s in files
-                 if file_name_year(p) is None or lo <= file_name_year(p) <= hi]
-    if not files:
-        raise FileNotFoundError(f"no Parquet files under {path}")
-    footers = check_footers(spark, files).cache()
-    ok = footers.where(F.col("status") == "ok").groupBy("schema").agg(
-        F.sort_array(F.collect_list("path")).alias("paths")).collect()
-    skipped = footers.where(F.col("status") != "ok").select("path", "size", "status", "detail")
-    groups = [row["paths"] for row in sorted(ok, key=lambda r: r["schema"])]
-    if not groups:
+    footers = read_footers(spark, files_of_years(path, years))
+    skipped = [(path, size, status, detail) for path, size, status, _, _, detail in footers if status != "ok"]
+    readable = [f for f in footers if f[2] == "ok"] or [f for f in footers if f[4] is not None]
+    if not readable:
         raise FileNotFoundError(f"no readable Parquet file under {path}")
-    rows = scan_drifting(spark, groups, lower=lower)
-    return ValidatedScan(rows=rows, skipped=skipped, files_read=sum(len(g) for g in groups))
+    groups: dict[str, list[str]] = {}
+    for name, *_, schema, _ in sorted(readable, key=lambda f: (f[4], f[0])):
+        groups.setdefault(schema, []).append(name)
+    return ValidatedScan(rows=scan_drifting(spark, list(groups.values()), lower=lower),
+                         skipped=spark.createDataFrame(skipped, "path string, size long, status string, detail string"),
+                         files_read=len(readable))
 
 
 def scan_parquet(spark: SparkSession, paths, columns=None, years: tuple[int, int] | None = None,
