@@ -41,31 +41,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
     level = ((F.sum("_total").over(everything) - F.coalesce(F.sum("_room").over(before), F.lit(0.0)))
              / F.sum("_weight").over(rest))
     shares = shares.withColumn("_level", level)
-    # the first source that its share does not fill sets the level for all after it
+    shares = shares.withColumn("_turn", F.row_number().over(by_room))
+    # the first source that its share does not fill sets the level for all after it, also for those with an equal ratio
     free = F.min(F.when(F.col("_level") * F.col("_weight") <= F.col("_room"), F.struct(
-        (F.col("_room") / F.col("_weight")).alias("r"), F.col("_level").alias("level")))).over(everything)
+        "_turn", F.col("_level").alias("level")))).over(everything)
     return shares.select("_source", "_total", F.least("_room", F.coalesce(free["level"] * F.col("_weight"), "_room"))
                          .alias("_target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: float = 3,
-                id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                seed: int = 7) -> DataFrame:
-    """Adds ``size, source_size, target, repeats`` to the rows of ``docs``.
-
-    ``repeats`` says how often the mix takes the document: 0 or more times,
-    never above ``max_repeats``. The cutoff of the draws is moved from the
-    fraction to the nearest of 4096 hash bins where the drawn words meet the
-    fraction of the source's words, as a few long documents would otherwise
-    throw a small source off its target. Sources without words have target 0
-    and their documents are not taken. Null is a source of its own. Repeated
-    rows share one draw. Columns of ``docs`` named like an added one are replaced.
-    """
-    added = ["size", "source_size", "target", "repeats"]
-    docs = docs.drop(*added)
+def _mixed(docs: DataFrame, weights: Sequence[float], max_repeats: float, id_column: str, text_column: str,
+           source_column: str, seed: int) -> DataFrame:
+    """``docs`` with ``_size, _total, _target, _repeats``; see :func:`mix_sources`."""
     drawn = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(BINS))
-    sized = docs.withColumns({"size": count_words(text_column), "_bin": drawn})
-    bins = stored(sized.groupBy(F.col(source_column).alias("_source"), "_bin").agg(F.sum("size").alias("_words")),
+    sized = docs.withColumns({"_size": count_words(text_column), "_bin": drawn})
+    bins = stored(sized.groupBy(F.col(source_column).alias("_source"), "_bin").agg(F.sum("_size").alias("_words")),
                   "mix-bins")
     targets = source_targets(bins.groupBy("_source").agg(F.sum("_words").alias("_total")), weights, max_repeats)
     rate = F.when(F.col("_total") > 0, F.least(F.col("_target") / F.col("_total"), F.lit(float(max_repeats)))).otherwise(0.0)
@@ -80,17 +69,35 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     cutoff = F.when(F.col("near.gap") < F.col("_wanted"), F.col("near.bin")).otherwise(F.lit(-1))
     # one row per source; as a stored table its size is known, and Spark broadcasts it only if it is small
     rates = stored(cuts.select("_source", "_total", "_target", "_whole", cutoff.alias("_cutoff")), "mix-rates")
+    repeats = (F.col("_whole") + (F.col("_bin") <= F.col("_cutoff")).cast("int")).cast("int")
     return (sized.join(rates, F.col(source_column).eqNullSafe(F.col("_source")))
-            .withColumns({"source_size": F.col("_total"), "target": F.col("_target"),
-                          "repeats": (F.col("_whole") + (F.col("_bin") <= F.col("_cutoff")).cast("int")).cast("int")})
-            .select(*docs.columns, *added))
+            .select(*docs.columns, "_size", "_total", "_target", repeats.alias("_repeats")))
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: float = 3,
+                id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+                seed: int = 7) -> DataFrame:
+    """Adds ``size, source_size, target, repeats`` to the rows of ``docs``.
+
+    ``repeats`` says how often the mix takes the document: 0 or more times,
+    never above ``max_repeats``. The cutoff of the draws is moved from the
+    fraction to the nearest of 4096 hash bins where the drawn words meet the
+    fraction of the source's words, as a few long documents would otherwise
+    throw a small source off its target. Sources without words have target 0
+    and their documents are not taken. Null is a source of its own. Repeated
+    rows share one draw. Columns of ``docs`` named like an added one are replaced.
+    """
+    added = {"_size": "size", "_total": "source_size", "_target": "target", "_repeats": "repeats"}
+    mixed = _mixed(docs, weights, max_repeats, id_column, text_column, source_column, seed)
+    return mixed.select(*[c for c in docs.columns if c not in added.values()], *[F.col(c).alias(n) for c, n in added.items()])
 
 
-def emit_mix(mixed: DataFrame) -> DataFrame:
-    """The mix itself: every row of :func:`mix_sources` as often as it is taken, without the added columns."""
-    columns = [c for c in mixed.columns if c not in ("size", "source_size", "target", "repeats")]
-    return (mixed.where("repeats > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
-            .select(*columns))
+def emit_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: float = 3, id_column: str = "doc_id",
+             text_column: str = "text", source_column: str = "source", seed: int = 7) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as :func:`mix_sources` takes it, with its own columns."""
+    mixed = _mixed(docs, weights, max_repeats, id_column, text_column, source_column, seed)
+    return (mixed.where("_repeats > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
+            .select(*docs.columns))
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

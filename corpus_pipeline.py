@@ -31,7 +31,7 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeats or leaves out documents until the sources have their target weights."""
-    return mixing.emit_mix(mixing.mix_sources(docs))
+    return mixing.emit_mix(docs)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -69,17 +69,39 @@ def test_one_text_over_many_shards(spark):
 
 def test_mix_meets_targets(spark, docs, empty):
     rows = [(i, invented(i, 20 + i % 90), "s%d" % (i % 3 if i % 10 else 7)) for i in range(3000)]
-    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(frame)
     found = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"), F.first("target").alias("t"),
                                         F.first("source_size").alias("s"), F.max("repeats").alias("most")).toPandas()
     assert (abs(found["taken"] / found["t"] - 1) < 0.02).all() and found["most"].max() <= 3
     assert (found["t"] <= 3 * found["s"] + 1e-6).all() and abs(found["t"].sum() / found["s"].sum() - 1) < 1e-9
-    assert mixing.emit_mix(mixed).count() == mixed.agg(F.sum("repeats")).first()[0]
+    own = frame.withColumns({"size": F.lit("own"), "target": F.lit("kept")})
+    taken = mixing.emit_mix(own)
+    assert taken.columns == own.columns and taken.where("size = 'own' and target = 'kept'").count() == mixed.agg(F.sum("repeats")).first()[0]
     odd = mixing.mix_sources(docs).toPandas()
     assert len(odd) == docs.count() and odd["target"].notna().all()
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_targets_equal_a_simple_loop(spark):
+    """Sources of random sizes, many of them equal, against sharing out by hand."""
+    rng = random.Random(6)
+    for _ in range(12):
+        sizes = {f"s{i}": rng.choice([0, 1000, 1000, 2000, 5000, rng.randint(1, 90_000)]) for i in range(rng.randint(1, 9))}
+        weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes))}
+        capped: dict[str, float] = {}
+        while True:
+            left = sum(sizes.values()) - sum(capped.values())
+            free = {s: left * weight[s] / sum(w for o, w in weight.items() if o not in capped) for s in sizes if s not in capped}
+            above = {s: 3.0 * sizes[s] for s, t in free.items() if t > 3 * sizes[s]}
+            if not above:
+                break
+            capped |= above
+        frame = spark.createDataFrame(list(sizes.items()), "_source string, _total long")
+        found = {r["_source"]: r["_target"] for r in mixing.source_targets(frame, (5, 2, 1), 3).collect()}
+        assert found == pytest.approx(capped | free) and sum(found.values()) == pytest.approx(sum(sizes.values()))
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_token_files_round_trip(docs, empty, texts):
     from tokenizers import Tokenizer
