@@ -39,10 +39,11 @@ def _per_year(trips: DataFrame, name: str) -> DataFrame:
 def store_trips(canonical: DataFrame, path: str, dynamic: bool) -> None:
     """Cleans trips into the store and their files into its cleaning report.
 
-    With ``dynamic`` only the folders of files that have rows are replaced, else everything.
+    With ``dynamic`` only the folders of files that have rows, and the report of their months, are replaced, else everything.
     """
     write_partitioned(quality.clean_trips(canonical), path, by=STORE_PARTITIONS, dynamic=dynamic)
-    write_partitioned(quality.cleaning_report(canonical), path + "_report", by=("source_file",), dynamic=dynamic)
+    month = F.regexp_extract("source_file", r"_(\d{4}-\d{2})", 1)
+    write_partitioned(quality.cleaning_report(canonical).withColumn("month", month), path + "_report", by=("month",), dynamic=dynamic)
 
 
 def update_month(spark: SparkSession, root: str, month: str, path: str) -> DataFrame:
@@ -57,19 +58,20 @@ def update_month(spark: SparkSession, root: str, month: str, path: str) -> DataF
     # counted now, as the store is about to change; one row per service and year
     before = spark.createDataFrame(_per_year(store, "rows_before").collect(), "service string, year int, rows_before long")
     held = store.where(_of_month(month)).select(*STORE_PARTITIONS).distinct().collect()
-    added = None
+    added = []
     if services:
         new = union_services([to_canonical(raw_service(spark, root, s, (year, year)).rows.where(_of_month(month)), s)
                               for s in services])
         store_trips(new, path, dynamic=True)
-        added = _per_year(quality.clean_trips(new), "rows_added")
-        kept = {tuple(r) for r in quality.clean_trips(new).select(*STORE_PARTITIONS).distinct().collect()}
-        for service, year, name in {tuple(r) for r in held} - kept:  # a file published again has no rows there any more
+        added = quality.clean_trips(new).groupBy(*STORE_PARTITIONS).agg(F.count(F.lit(1)).alias("n")).collect()
+        for service, year, name in {tuple(r) for r in held} - {tuple(r)[:3] for r in added}:
+            # the file was published again and has no rows there any more
             folder = f"{path}/service={service}/year={year}/source_file={name}"
             spark.createDataFrame([], CANONICAL_SCHEMA).drop(*STORE_PARTITIONS).write.mode("overwrite").parquet(folder)
+    added = (spark.createDataFrame(added, "service string, year int, source_file string, n long")
+             .groupBy("service", "year").agg(F.sum("n").alias("rows_added")))
     after = _per_year(trip_store(spark, path), "rows_after")
-    found = after.join(before, ["service", "year"], "left")
-    found = found.join(added, ["service", "year"], "left") if added is not None else found.withColumn("rows_added", F.lit(None))
+    found = after.join(before, ["service", "year"], "left").join(added, ["service", "year"], "left")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return found.select("service", "year", count("rows_before"), count("rows_added"), "rows_after",
                         (F.coalesce("rows_added", F.lit(0)) > 0).alias("rewritten"))
