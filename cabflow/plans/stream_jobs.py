@@ -10,7 +10,7 @@ the available input (``availableNow``) before their stored output is read back.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from cabflow.schema import CANONICAL_COLUMNS, SERVICES
 from cabflow.session import dataset_path
 from cabflow.sources.catalog import table_path
 from cabflow.sources.sinks import write_parquet
-from cabflow.streaming import blocks, clustering, rolling
+from cabflow.streaming import blocks, clustering, daily_kmeans, rolling
 from cabflow.streaming.messages import (
     MESSAGE_COLUMNS, MESSAGE_KEY, SERVICE_TOPICS, decode_messages, encode_messages, parse_messages,
     quarantine, read_kafka, read_message_stream, read_message_table, write_messages,
@@ -64,10 +64,16 @@ def _store_epoch(rows: DataFrame, epoch: int, out: str) -> None:
          .partitionBy("epoch").parquet(out))
 
 
+def opened_table(spark: SparkSession, path: str, schema: str | T.StructType, by: Sequence[str]) -> DataFrame:
+    """The table stored under ``path``, which is made without rows if there is none yet."""
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("append").partitionBy(*by).parquet(path)
+    return spark.read.schema(empty.schema).parquet(path)
+
+
 def _epochs(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """What all micro-batches stored, with their ``epoch``; no rows if there was no input."""
-    spark.createDataFrame([], f"{schema}, epoch int").write.mode("append").partitionBy("epoch").parquet(out)
-    return spark.read.schema(f"{schema}, epoch int").parquet(out)
+    return opened_table(spark, out, f"{schema}, epoch int", ["epoch"])
 
 
 # ---- decoding and encoding ----------------------------------------------------------
@@ -377,6 +383,36 @@ def stream_kmeans(spark: SparkSession, root: str, k: int = 5, batch: int = 200,
     return final.select("batch_id", "cluster", "centroid", "count")
 
 
+def stream_kmeans_batches(spark: SparkSession, root: str, k: int = 5, out: str | None = None,
+                          max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Typical kinds of trip, as ``k`` centroids that every day of arrivals moves.
+
+    Vectors are stored by day of arrival. A micro-batch brings the centroids of
+    its days up to date, and of the days after them if it came late.
+    """
+    out = out or dataset_path(spark, root, "stream_kmeans_batches")
+    vectors = out + "_vectors"
+
+    def add(batch: DataFrame, epoch: int):
+        features = feature_vectors(parse_messages(batch).where(F.col("valid")))
+        features = features.withColumn("batch_date", F.to_date("msg_timestamp")).drop("event_time").persist()
+        first = features.agg(F.min("batch_date")).first()[0]
+        if first is not None:
+            insert_new(features, vectors, by=("batch_date",))
+            stored = spark.read.schema(features.schema).parquet(vectors)
+            days = [d for d, in stored.where(F.col("batch_date") >= F.lit(first)).select("batch_date").distinct().collect()]
+            before = opened_table(spark, out, daily_kmeans.SCHEMA, ["batch_date"]).where(F.col("batch_date") < F.lit(first))
+            last = before.where(F.col("batch_date") == F.lit(before.agg(F.max("batch_date")).first()[0])).orderBy("cluster")
+            clusters = [daily_kmeans.Cluster(*c) for c in last.select("centroid", "count", "opened").collect()]
+            rows = daily_kmeans.kmeans_days(stored, days, clusters, k)
+            (spark.createDataFrame(rows, daily_kmeans.SCHEMA).coalesce(1).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(out))
+        features.unpersist()
+
+    _run(_stream(spark, root, max_files_per_trigger, source).writeStream.foreachBatch(add), out + "_checkpoint")
+    return opened_table(spark, out, daily_kmeans.SCHEMA, ["batch_date"]).select("batch_date", "cluster", "centroid", "count")
+
+
 def stream_threshold_clusters(spark: SparkSession, root: str, radius: float = 10.0, ttl: float = 3600.0,
                               out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Live radius clusters after the last vector of the stream."""
@@ -414,7 +450,7 @@ def clean_messages(decoded: DataFrame) -> DataFrame:
     return quality.clean_trips(trips, STREAM_SERVICES).select(*INGESTED_COLUMNS)
 
 
-def insert_new(rows: DataFrame, path: str) -> None:
+def insert_new(rows: DataFrame, path: str, by: Sequence[str] = ("topic", "partition")) -> None:
     """Adds the messages to the table under ``path`` that it does not hold yet.
 
     Topic, partition and offset identify a message, whose content never
@@ -422,12 +458,11 @@ def insert_new(rows: DataFrame, path: str) -> None:
     table, only files that reach into the rows' range of offsets are read.
     """
     rows = rows.dropDuplicates(list(MESSAGE_KEY)).persist()
-    rows.sparkSession.createDataFrame([], rows.schema).write.mode("append").partitionBy("topic", "partition").parquet(path)
+    table = opened_table(rows.sparkSession, path, rows.schema, by)
     low, high = rows.agg(F.min("offset"), F.max("offset")).first()
     if low is not None:
-        held = (rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("offset").between(low, high))
-                .select(*MESSAGE_KEY))
-        (rows.join(held, list(MESSAGE_KEY), "left_anti").write.mode("append").partitionBy("topic", "partition").parquet(path))
+        held = table.where(F.col("offset").between(low, high)).select(*MESSAGE_KEY)
+        rows.join(held, list(MESSAGE_KEY), "left_anti").write.mode("append").partitionBy(*by).parquet(path)
     rows.unpersist()
 
 

@@ -278,6 +278,27 @@ def test_kmeans_matches_sequential(spark, small):
         assert r.count == en and np.allclose(r.centroid, ec, rtol=1e-12)
 
 
+def test_daily_kmeans_over_late_files(spark, small, scratch_dir):
+    root = _split_messages(spark, small, scratch_dir + "/in", parts=3)
+    for i, name in enumerate(sorted(os.listdir(root + "/trip_messages"), reverse=True)):  # the newest messages come first
+        os.utime(f"{root}/trip_messages/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    for most in (1, 2):
+        got = stream_jobs.stream_kmeans_batches(spark, root, out=scratch_dir + "/out", max_files_per_trigger=most)
+    rows = stream_jobs.trip_feature_vectors(spark, small).toPandas().sort_values(["msg_timestamp", "topic", "partition", "offset"])
+    centres, counts, opened, want = np.empty((0, 5)), np.empty(0), [], {}
+    for day, group in rows.groupby(rows["msg_timestamp"].dt.date):
+        vectors = np.array(group["features"].tolist(), float)
+        for v in vectors.tolist():
+            if len(opened) < 5 and v not in opened:
+                opened.append(v)
+                centres, counts = np.vstack([centres, v]), np.append(counts, 0)
+        centres, counts = clustering.kmeans_update(centres, counts, vectors)
+        want |= {(day, j): (centres[j], counts[j]) for j in range(len(centres))}
+    found = {(r["batch_date"], r["cluster"]): (r["centroid"], r["count"]) for r in got.collect()}
+    assert found.keys() == want.keys()
+    assert all(found[x][1] == want[x][1] and np.allclose(found[x][0], want[x][0]) for x in want)
+
+
 def test_threshold_edge_cases():
     x = [np.array([0.0, 0.0]), np.array([10.0, 0.0]), np.array([100.0, 0.0]), np.array([100.0, 0.0])]
     t = [0.0, 10.0, 10.0 + 3600.0, 10.0 + 3601.0]
