@@ -127,6 +127,6 @@ def poi_zones(located: DataFrame) -> DataFrame:
 
 def poi_lookup(located: DataFrame, categories=POI_CATEGORIES) -> DataFrame:
     """One row per zone holding a POI of the given categories, with a flag per category."""
-    kept = located.where(F.col("category").isin(*categories))
+    kept = poi_zones(located).where(F.col("category").isin(*categories))
     return kept.groupBy("location_id").agg(
         *[F.bool_or(F.col("category") == c).alias(f"has_{c}") for c in categories])

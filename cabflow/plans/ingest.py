@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.columns import to_timestamp_ntz, to_whole_int
 from cabflow.operators import quality, reports
-from cabflow.operators.canonical import fill_numeric_nulls, lowercase_columns
+from cabflow.operators.canonical import ensure_columns, fill_numeric_nulls, filter_years, lowercase_columns
 from cabflow.operators.topk import head_sample
 from cabflow.plans.canonical_sql import (
     CANONICAL_TRIPS_SQL, CLEAN_TRIPS_SQL, JUDGED_TRIPS_SQL, YELLOW_PREPROCESSED_SQL,
@@ -115,10 +115,7 @@ def preprocess_yellow(raw: DataFrame, years: tuple[int, int] = YELLOW_PREPROCESS
     Lower-cases names, zero-fills numeric NULL and NaN, turns vendor, zone
     and payment ids into integers, and keeps pickups of ``years``.
     """
-    df = lowercase_columns(raw)
-    for f in YELLOW_PREPROCESSED_SCHEMA.fields:
-        if f.name not in df.columns and f.name != "year":
-            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+    df = ensure_columns(lowercase_columns(raw), YELLOW_PREPROCESSED_SCHEMA)
     df = df.select(*[f.name for f in YELLOW_PREPROCESSED_SCHEMA.fields if f.name != "year"])
     df = df.withColumns({
         "tpep_pickup_datetime": to_timestamp_ntz(df, "tpep_pickup_datetime"),
@@ -135,7 +132,7 @@ def preprocess_yellow(raw: DataFrame, years: tuple[int, int] = YELLOW_PREPROCESS
             casts[f.name] = F.col(f.name).try_cast(f.dataType)
     df = df.withColumns(casts)
     df = df.withColumn("year", F.year("tpep_pickup_datetime"))
-    df = df.where(F.col("year").between(years[0], years[1]))
+    df = filter_years(df, *years)
     return df.select(*[f.name for f in YELLOW_PREPROCESSED_SCHEMA.fields])
 
 

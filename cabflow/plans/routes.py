@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.columns import trip_duration
+from cabflow.operators.canonical import to_long
 from cabflow.plans import ingest
 from cabflow.plans.canonical_sql import CLEAN_TRIPS_SQL
 
@@ -40,7 +41,7 @@ def compare_routes(trips: DataFrame) -> DataFrame:
     trips = trips.where("pulocationid is not null and dolocationid is not null").select(
         *ROUTE, kind.alias("kind"), trip_duration(F.col("pickup_datetime"), F.col("dropoff_datetime"), "minutes").alias("minutes"),
         F.col("fare_amount").alias("fare"))
-    measures = exact_medians(trips.unpivot([*ROUTE, "kind"], ["minutes", "fare"], "measure", "value"), [*ROUTE, "kind", "measure"])
+    measures = exact_medians(to_long(trips, [*ROUTE, "kind"], ["minutes", "fare"], "measure"), [*ROUTE, "kind", "measure"])
     counts = trips.groupBy(*ROUTE).agg(*[F.count_if(F.col("kind") == k).alias(f"{k}_trips") for k in ("taxi", "app")])
     pick = lambda k, m: F.max(F.when((F.col("kind") == k) & (F.col("measure") == m), F.col("median"))).alias(f"{k}_median_{m}")
     medians = measures.groupBy(*ROUTE).agg(*[pick(k, m) for m in ("minutes", "fare") for k in ("taxi", "app")])

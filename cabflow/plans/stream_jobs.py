@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from cabflow.functions.columns import trip_duration
 from cabflow.operators import quality
+from cabflow.operators.canonical import drop_incomplete
 from cabflow.operators.enrich import with_borough
-from cabflow.operators.topk import top_k_per_group
+from cabflow.operators.topk import sort_trips, top_k_per_group
 from cabflow.plans import ingest
 from cabflow.plans.canonical_sql import CLEAN_TRIPS_SQL
 from cabflow.plans.inputs import dimension
@@ -106,7 +107,7 @@ def encode_trip_messages(spark: SparkSession, root: str, service: str = "yellow"
     topic = topic or SERVICE_TOPICS.get(service, f"trips.{service}")
     messages = encode_messages(ingest.clean_trips(spark, root, services=(service,)), CANONICAL_COLUMNS)
     out = out or dataset_path(spark, root, "published_messages")
-    write_messages(messages.orderBy("seq"), topic, path=out, bootstrap_servers=bootstrap_servers)
+    write_messages(sort_trips(messages, ["seq"]), topic, path=out, bootstrap_servers=bootstrap_servers)
     if bootstrap_servers:
         return messages
     return (spark.read.parquet(out).where(F.col("topic") == topic)
@@ -303,7 +304,7 @@ FEATURE_INPUTS = ("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_
 
 def feature_vectors(valid: DataFrame, *also: str) -> DataFrame:
     """[distance, fare, passengers, minutes, tip] of complete messages; a missing tip is 0. ``also`` names more columns to keep."""
-    complete = valid.na.drop(subset=list(FEATURE_INPUTS))
+    complete = drop_incomplete(valid, FEATURE_INPUTS)
     minutes = trip_duration(F.col("pickup_datetime"), F.col("dropoff_datetime"), "minutes")
     features = F.array(F.col("trip_distance"), F.col("fare_amount"), F.col("passenger_count"), minutes,
                        F.coalesce(F.col("tip_amount"), F.lit(0.0)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions.columns import clip
+from cabflow.functions.columns import clip, safe_ratio
 from cabflow.operators import reports, stats
 from cabflow.plans import enrichment, ingest
 from cabflow.plans.canonical_sql import YELLOW_PREPROCESSED_SQL
@@ -111,7 +111,7 @@ def _zone_density(spark, root, value: F.Column, total: str, per: str) -> DataFra
     shapes = enrichment.zone_geometry(spark, root).select("location_id", "area_km2")
     out = shapes.join(sums, "location_id", "left").withColumn(total, F.coalesce(F.col(total), F.lit(0.0)))
     return out.select("location_id", total, "area_km2",
-                      F.try_divide(F.col(total), F.col("area_km2")).alias(per))
+                      safe_ratio(F.col(total), F.col("area_km2")).alias(per))
 
 
 def tip_density(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.functions.columns import euclidean, nearest_index
 from cabflow.streaming.messages import ARRIVAL_ORDER
 
 SCHEMA = "batch_date date, cluster int, centroid array<double>, count long, opened array<double>"
@@ -42,9 +43,9 @@ def add_day(vectors: DataFrame, clusters: Sequence[Cluster]) -> list[Cluster]:
     """Moves every centroid to the mean of all vectors that joined it so far; ties go to the lowest cluster."""
     size = len(clusters[0].centroid)
     at = [F.col("features")[i] for i in range(size)]
-    distances = F.array(*[sum((x - F.lit(c)) ** 2 for x, c in zip(at, cluster.centroid)) for cluster in clusters])
+    distances = F.array(*[euclidean(F.col("features"), F.array(*map(F.lit, cluster.centroid))) for cluster in clusters])
     joined = (vectors.select("features", distances.alias("_d"))
-              .groupBy((F.array_position("_d", F.array_min("_d")) - 1).alias("cluster"))
+              .groupBy(nearest_index(F.col("_d")).alias("cluster"))
               .agg(F.count(F.lit(1)).alias("m"), *[F.sum(x).alias(f"s{i}") for i, x in enumerate(at)]))
     moved = list(clusters)
     for number, m, *sums in joined.collect():

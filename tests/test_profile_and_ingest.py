@@ -19,6 +19,7 @@ CASES = [
     (profile.service_year_correlation, profile.SERVICE_YEAR_CORRELATION_SQL),
     (profile.top_zone_jaccard, profile.TOP_ZONE_JACCARD_SQL),
     (profile.hourly_fare_stats, profile.HOURLY_FARE_STATS_SQL),
+    (profile.service_profile_reports, profile.SERVICE_PROFILE_REPORTS_SQL),
     (ingest.canonical_trips, ingest.CANONICAL_SQL),
     (ingest.cleaning_report, ingest.CLEANING_REPORT_SQL),
     (ingest.trip_quality_flags, ingest.TRIP_QUALITY_FLAGS_SQL),
