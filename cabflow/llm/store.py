@@ -32,6 +32,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     of the write go with it, not when the driver next collects its garbage.
     """
     spark = df.sparkSession
+    ship_package(spark)  # for tables that did not come from read()
     path = scratch(spark, name)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
