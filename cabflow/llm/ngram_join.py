@@ -7,17 +7,21 @@ count as one, and those with equal size and prefix form a group that enters
 the join once; its members are compared when groups have met.
 
 All that is wanted is who is linked with whom through others. So each shared
-shingle first pairs its texts with the smallest one only, and the remaining
-pairs are compared just where they would connect separate components. This
-keeps large groups of near copies from being compared pair by pair, and loses
-no link.
+shingle first pairs its texts only with the one that has the fewest rarer
+shingles, which in a group of near copies is the least edited one. The
+remaining pairs are compared just where they would connect separate
+components. Texts that no edit budget allows to be similar do not meet there:
+the first shingle that two similar texts share lies so early in both that a
+text with many edits of its own has none of the common ones in that place.
+This keeps large groups of near copies from being compared pair by pair, and
+loses no link.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected
@@ -26,8 +30,10 @@ from cabflow.llm.textbytes import Slice, distinct, lists, mix, shingles, slices,
 
 #: Similar texts share at least this many members of their prefixes, which are longer by one less.
 MEETINGS = 4
-SAMPLE = 50_000
+SAMPLE = 10_000
 COMMON = 200_000
+#: Sizes within about one per cent of each other have the same level.
+LEVEL = 1.01
 
 
 def _sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +41,7 @@ def _sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes that several of about 50,000 sampled texts share, the most frequent last.
+    """Hashes that several of about 10,000 sampled texts share, the most frequent last.
 
     They only move to the end of the common order, which makes the join faster.
     Its result is the same for any order.
@@ -102,6 +108,40 @@ def _overlap(percent: int, a: str, b: str):
     return F.ceil((F.col(a) + F.col(b)) * F.lit(percent) / F.lit(100.0 + percent) - 1e-9)
 
 
+def _meeting(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose prefixes share as many members as similar texts must."""
+    side = lambda end: classes.select(F.col("rep").alias(end), F.col("n").alias(f"n{end}"), F.col("prefix").alias(f"p{end}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(F.size(F.array_intersect("pa", "pb")) >= F.least(F.lit(MEETINGS), _overlap(percent, "na", "nb")))
+            .select("a", "b"))
+
+
+def _level(n: Column) -> Column:
+    return F.floor(F.log(n.cast("double")) / F.log(F.lit(LEVEL))).cast("int")
+
+
+def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different parts that can be similar by the place of a shared member.
+
+    The first member that two similar sets share is followed by all others that
+    they share. So its place leaves a bound on the other set's size, by which
+    the larger set looks only among smaller ones of the levels that are possible.
+    """
+    n, place = F.col("n"), F.col("place")
+    most = F.least(n, F.floor((n - place) * F.lit((100 + percent) / percent) + 1e-6) - n)
+    least = F.ceil(n * F.lit(percent / 100) - 1e-6)
+    larger = (apart.where(most >= least)
+              .withColumn("level", F.explode(F.sequence(_level(least), _level(most)))))
+    smaller = (apart.where(place <= n - _overlap(percent, "n", "n"))
+               .select("gram", _level(n).alias("level"), F.col("rep").alias("rep2"), F.col("n").alias("n2"),
+                       F.col("place").alias("place2"), F.col("part").alias("part2")))
+    overlap = _overlap(percent, "n", "n2")
+    return (larger.join(smaller, ["gram", "level"])
+            .where("part <> part2 and (n > n2 or n = n2 and rep > rep2)").where(F.col("n2") * 100 >= n * percent)
+            .where((place <= n - overlap) & (F.col("place2") <= F.col("n2") - overlap))
+            .select(F.col("rep").alias("a"), F.col("rep2").alias("b")).distinct())
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose whole sets are similar enough."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
@@ -133,36 +173,29 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     same_prefix = ["n", F.xxhash64("prefix").alias("key")]
     groups = (classes.groupBy(*same_prefix).agg(
         F.min_by(F.struct("rep", "prefix"), "rep").alias("one"), F.count("*").alias("members")))
-    met = Window.partitionBy("gram")
-    postings = (groups.select("n", "members", F.col("one.rep").alias("lead"), F.posexplode("one.prefix").alias("place", "gram"))
-                .withColumns({"_members": F.sum("members").over(met), "first": F.min(F.struct("lead", "n")).over(met)})
-                .where("_members > 1").select("gram", "lead", "n", "place", "first"))
-    postings = stored(postings, "postings")
+    places = groups.select("n", "members", F.col("one.rep").alias("lead"), F.posexplode("one.prefix").alias("place", "gram"))
+    places = stored(places, "places")
+    hubs = (places.groupBy("gram").agg(F.sum("members").alias("met"), F.min(F.struct("place", "lead", "n")).alias("hub"))
+            .where("met > 1").select("gram", "hub"))
+    postings = stored(places.drop("members").join(hubs, "gram"), "postings")
     leads = groups.where("members > 1").select("n", "key", F.col("one.rep").alias("lead"))
     members = classes.select("rep", *same_prefix).join(leads, ["n", "key"]).select("lead", "rep")
 
     close = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    stars = (postings.where("lead <> first.lead").where(close("n", "first.n"))
-             .groupBy(F.col("first.lead").alias("a"), F.col("lead").alias("b"), "n", F.col("first.n").alias("m")).count()
-             .where(F.col("count") >= F.least(F.lit(MEETINGS), _overlap(percent, "n", "m"))).select("a", "b"))
+    stars = (postings.where("lead <> hub.lead").where(close("n", "hub.n"))
+             .select(F.col("hub.lead").alias("a"), F.col("lead").alias("b")).distinct())
     inside = members.where("lead <> rep").toDF("a", "b")
-    links = stored(_verified(stored(stars.union(inside), "pairs"), docs, size, percent), "links")
+    links = stored(_verified(stored(_meeting(stars, classes, percent).union(inside), "pairs"), docs, size, percent), "links")
     parts = stored(connected(links), "components")
 
     # what the stars left apart: members that still meet across components
-    expanded = (postings.drop("first").join(members, "lead", "left").withColumn("rep", F.coalesce("rep", "lead"))
+    early = F.col("place") <= F.col("n") - F.ceil(F.col("n") * F.lit(percent / 100) - 1e-6)
+    expanded = (postings.where(early).drop("hub").join(members, "lead", "left").withColumn("rep", F.coalesce("rep", "lead"))
                 .join(parts, F.col("rep") == F.col("node"), "left")
                 .select("gram", "rep", "n", "place", F.coalesce("component", "rep").alias("part")))
     mixed = expanded.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = stored(expanded.join(mixed.select("gram"), "gram", "left_semi"), "apart")
-    x, y = apart, apart.toDF("gram", "rep2", "n2", "place2", "part2")
-    pairs = (x.join(y, "gram").where("rep < rep2 and part <> part2").where(close("n", "n2"))
-             .groupBy(F.col("rep").alias("a"), F.col("rep2").alias("b"), "n", "n2")
-             .agg(F.count("*").alias("count"), F.max("place").alias("last"), F.max("place2").alias("last2"))
-             .where(F.col("count") >= F.least(F.lit(MEETINGS), _overlap(percent, "n", "n2")))
-             # all that is shared up to the last meeting is known, so only the rest can add to it
-             .where(F.col("count") + F.least(F.col("n") - F.col("last"), F.col("n2") - F.col("last2")) - 1
-                    >= _overlap(percent, "n", "n2")).select("a", "b"))
+    pairs = _meeting(stored(_pairs_apart(apart, percent), "meetings"), classes, percent)
     more = stored(_verified(stored(pairs, "pairs"), docs, size, percent), "links")
     if more.count():
         parts = connected(links.union(more))
