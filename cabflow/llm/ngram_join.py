@@ -126,6 +126,7 @@ def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
     The first member that two similar sets share is followed by all others that
     they share. So its place leaves a bound on the other set's size, by which
     the larger set looks only among smaller ones of the levels that are possible.
+    Where both also have the same member (``last``) before it, it is not the first.
     """
     n, place = F.col("n"), F.col("place")
     most = F.least(n, F.floor((n - place) * F.lit((100 + percent) / percent) + 1e-6) - n)
@@ -133,11 +134,11 @@ def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
     larger = (apart.where(most >= least)
               .withColumn("level", F.explode(F.sequence(_level(least), _level(most)))))
     smaller = (apart.where(place <= n - _overlap(percent, "n", "n"))
-               .select("gram", _level(n).alias("level"), F.col("rep").alias("rep2"), F.col("n").alias("n2"),
-                       F.col("place").alias("place2"), F.col("part").alias("part2")))
+               .select("gram", _level(n).alias("level"), *(F.col(c).alias(c + "2") for c in ("last", "rep", "n", "place", "part"))))
     overlap = _overlap(percent, "n", "n2")
     return (larger.join(smaller, ["gram", "level"])
             .where("part <> part2 and (n > n2 or n = n2 and rep > rep2)").where(F.col("n2") * 100 >= n * percent)
+            .where("last is null or last2 is null or last <> last2")
             .where((place <= n - overlap) & (F.col("place2") <= F.col("n2") - overlap))
             .select(F.col("rep").alias("a"), F.col("rep2").alias("b")).distinct())
 
@@ -173,8 +174,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     same_prefix = ["n", F.xxhash64("prefix").alias("key")]
     groups = (classes.groupBy(*same_prefix).agg(
         F.min_by(F.struct("rep", "prefix"), "rep").alias("one"), F.count("*").alias("members")))
-    places = groups.select("n", "members", F.col("one.rep").alias("lead"), F.posexplode("one.prefix").alias("place", "gram"))
-    places = stored(places, "places")
+    with_last = F.transform("one.prefix", lambda gram, i: F.struct(gram.alias("gram"), F.get("one.prefix", i - 1).alias("last")))
+    places = stored(groups.select("n", "members", F.col("one.rep").alias("lead"), F.posexplode(with_last).alias("place", "at"))
+                    .select("n", "members", "lead", "place", "at.gram", "at.last"), "places")
     hubs = (places.groupBy("gram").agg(F.sum("members").alias("met"), F.min(F.struct("place", "lead", "n")).alias("hub"))
             .where("met > 1").select("gram", "hub"))
     postings = stored(places.drop("members").join(hubs, "gram"), "postings")
@@ -192,7 +194,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     early = F.col("place") <= F.col("n") - F.ceil(F.col("n") * F.lit(percent / 100) - 1e-6)
     expanded = (postings.where(early).drop("hub").join(members, "lead", "left").withColumn("rep", F.coalesce("rep", "lead"))
                 .join(parts, F.col("rep") == F.col("node"), "left")
-                .select("gram", "rep", "n", "place", F.coalesce("component", "rep").alias("part")))
+                .select("gram", "last", "rep", "n", "place", F.coalesce("component", "rep").alias("part")))
     mixed = expanded.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = stored(expanded.join(mixed.select("gram"), "gram", "left_semi"), "apart")
     pairs = _meeting(stored(_pairs_apart(apart, percent), "meetings"), classes, percent)

@@ -141,6 +141,14 @@ def test_shingle_join_equals_brute_force(spark, docs, empty, texts, size, percen
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_pairs_apart_meet_by_place_and_once(spark):
+    """Sets of 100 that share only common members, after 12 of their own or after one: few can be similar."""
+    rows = [(gram, gram - 1 if gram else None, rep, 100, place + gram, rep)
+            for rep in range(40) for place in [1 if rep < 2 else 12] for gram in range(3)]
+    apart = spark.createDataFrame(rows, "gram long, last long, rep long, n int, place int, part long")
+    assert [tuple(r) for r in ngram_join._pairs_apart(apart, 90).collect()] == [(1, 0)]
+
+
 def test_leaks_within_the_edit_budget(spark, docs, empty):
     passage = invented(900, 40)
     edited = passage[:50] + "zz" + passage[51:120] + passage[121:]
