@@ -310,6 +310,33 @@ def test_threshold_edge_cases():
     assert ids == [1, 2] and abs(weights[0] - 2 * np.exp(-1.0)) < 1e-12 and weights[1] == 1.0
 
 
+def test_fading_clusters_look_only_nearby():
+    """Many clusters that are never near each other take little longer than few, in one part or in two."""
+    rng = np.random.default_rng(7)
+    x, t = rng.integers(0, 12, (1500, 3)) * 0.3, np.sort(rng.integers(0, 900, 1500)).astype(float)
+    centres, weights, before = [], [], t[0]
+    for v, now in zip(x, t):
+        weights = [w * np.exp(-0.001 * (now - before)) for w in weights]
+        before = now
+        away = [float(np.sqrt(((c - v) ** 2).sum())) for c in centres]
+        if away and min(away) <= 0.5:
+            i = away.index(min(away))
+            centres[i], weights[i] = (weights[i] * centres[i] + v) / (weights[i] + 1), weights[i] + 1
+        else:
+            centres.append(v)
+            weights.append(1.0)
+    part = clustering.decay_fold(x[:700], t[:700], [], [], [], None, 1, 0.5, 0.001)
+    ids, got, faded, now, next_id = clustering.decay_fold(x[700:], t[700:], *part, 0.5, 0.001)
+    assert ids == list(range(1, len(centres) + 1)) and next_id == len(ids) + 1 and now == t[-1]
+    assert np.allclose(got, centres) and np.allclose(faded, weights)
+
+    near = clustering.Nearby(0.5)
+    for i in range(20_000):
+        near.add((float(i), 0.0))
+    assert near.nearest((7.5, 0.0)) == 7 and near.nearest((7.5, 0.1)) is None
+    assert max(map(len, near.cells.values())) <= 2
+
+
 def test_window_means_and_ingest(spark, small):
     feats = stream_jobs.trip_feature_vectors(spark, small)
     means = stream_jobs.window_means(feats)
