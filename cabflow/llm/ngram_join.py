@@ -19,6 +19,8 @@ loses no link.
 
 from __future__ import annotations
 
+from math import log
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +34,8 @@ from cabflow.llm.textbytes import Slice, distinct, lists, mix, shingles, slices,
 MEETINGS = 4
 SAMPLE = 10_000
 COMMON = 200_000
-#: Sizes within about one per cent of each other have the same level.
-LEVEL = 1.01
+#: The sizes that a text's partners can have span about this many levels. The text is sent once to each of them.
+LEVELS = 8
 
 
 def _sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +118,9 @@ def _meeting(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _level(n: Column) -> Column:
-    return F.floor(F.log(n.cast("double")) / F.log(F.lit(LEVEL))).cast("int")
+def _level(n: Column, percent: int) -> Column:
+    """Sizes by ranges of equal ratio; a share of 100% has those of 99%."""
+    return F.floor(F.log(n.cast("double")) * F.lit(LEVELS / log(100 / min(percent, 99)))).cast("int")
 
 
 def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
@@ -132,9 +135,9 @@ def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
     most = F.least(n, F.floor((n - place) * F.lit((100 + percent) / percent) + 1e-6) - n)
     least = F.ceil(n * F.lit(percent / 100) - 1e-6)
     larger = (apart.where(most >= least)
-              .withColumn("level", F.explode(F.sequence(_level(least), _level(most)))))
+              .withColumn("level", F.explode(F.sequence(_level(least, percent), _level(most, percent)))))
     smaller = (apart.where(place <= n - _overlap(percent, "n", "n"))
-               .select("gram", _level(n).alias("level"), *(F.col(c).alias(c + "2") for c in ("last", "rep", "n", "place", "part"))))
+               .select("gram", _level(n, percent).alias("level"), *(F.col(c).alias(c + "2") for c in ("last", "rep", "n", "place", "part"))))
     overlap = _overlap(percent, "n", "n2")
     return (larger.join(smaller, ["gram", "level"])
             .where("part <> part2 and (n > n2 or n = n2 and rep > rep2)").where(F.col("n2") * 100 >= n * percent)
@@ -172,13 +175,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
         signed.where("n > 0").groupBy("n", "s1", "s2").agg(F.min_by(F.struct("id", "prefix"), "id").alias("one"))
         .select("n", "s1", "s2", F.col("one.id").alias("rep"), F.col("one.prefix").alias("prefix")), "classes")
     same_prefix = ["n", F.xxhash64("prefix").alias("key")]
-    groups = (classes.groupBy(*same_prefix).agg(
-        F.min_by(F.struct("rep", "prefix"), "rep").alias("one"), F.count("*").alias("members")))
+    groups = stored(classes.groupBy(*same_prefix).agg(
+        F.min_by(F.struct("rep", "prefix"), "rep").alias("one"), F.count("*").alias("members")), "groups")
     with_last = F.transform("one.prefix", lambda gram, i: F.struct(gram.alias("gram"), F.get("one.prefix", i - 1).alias("last")))
-    places = stored(groups.select("n", "members", F.col("one.rep").alias("lead"), F.posexplode(with_last).alias("place", "at"))
-                    .select("n", "members", "lead", "place", "at.gram", "at.last"), "places")
-    hubs = (places.groupBy("gram").agg(F.sum("members").alias("met"), F.min(F.struct("place", "lead", "n")).alias("hub"))
-            .where("met > 1").select("gram", "hub"))
+    places = (groups.select("n", "members", F.col("one.rep").alias("lead"), F.posexplode(with_last).alias("place", "at"))
+              .select("n", "members", "lead", "place", "at.gram", "at.last"))
+    # most shingles occur once; they are told apart before the places are shuffled, so that the disk never holds both shuffles
+    hubs = stored(places.groupBy("gram").agg(F.sum("members").alias("met"), F.min(F.struct("place", "lead", "n")).alias("hub"))
+                  .where("met > 1").select("gram", "hub"), "hubs")
     postings = stored(places.drop("members").join(hubs, "gram"), "postings")
     leads = groups.where("members > 1").select("n", "key", F.col("one.rep").alias("lead"))
     members = classes.select("rep", *same_prefix).join(leads, ["n", "key"]).select("lead", "rep")

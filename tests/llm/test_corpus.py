@@ -149,6 +149,15 @@ def test_pairs_apart_meet_by_place_and_once(spark):
     assert [tuple(r) for r in ngram_join._pairs_apart(apart, 90).collect()] == [(1, 0)]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 99, 100])
+def test_texts_are_sent_to_few_size_levels(spark, percent):
+    """However large a text is and whatever share is asked for, its partners' sizes span few levels."""
+    sizes = spark.range(1, 20_000, 7).select(F.col("id").alias("n"), F.ceil(F.col("id") * percent / 100).alias("least"))
+    levels = ngram_join._level(F.col("n"), percent) - ngram_join._level(F.col("least"), percent) + 1
+    low, high = sizes.agg(F.min(levels), F.max(levels)).first()
+    assert low >= 1 and high <= ngram_join.LEVELS + 2
+
+
 def test_leaks_within_the_edit_budget(spark, docs, empty):
     passage = invented(900, 40)
     edited = passage[:50] + "zz" + passage[51:120] + passage[121:]
