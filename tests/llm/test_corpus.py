@@ -217,6 +217,18 @@ def test_backoff_equals_counts(docs, empty, texts, known):
     assert backoff.score_texts(empty).count() == 0
 
 
+def test_backoff_sends_packed_words(docs, texts, monkeypatch):
+    """Words and pairs travel packed by block and range of hashes, and how they are packed leaves scores as they are."""
+    want = {r["doc_id"]: r["log_score"] for r in backoff.score_texts(docs).collect()}
+    sent = backoff._packed(docs.select(F.col("doc_id").alias("id"), "text"), 3, 0)
+    assert sent.count() <= 5 * 3 and sent.where("ids is not null").count() <= 5
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(backoff, "BLOCK_TEXTS", 7)
+    monkeypatch.setattr(backoff, "RANGE_BYTES", 10_000)
+    found = {r["doc_id"]: r["log_score"] for r in backoff.score_texts(docs).collect()}
+    assert len(found) == len(texts) and found == pytest.approx(want, abs=1e-6)
+
+
 @pytest.mark.parametrize("job,label,least", [(quality.score_documents, "quality", 0.95), (toxicity.score_documents, "toxic", 0.93)])
 def test_held_out_accuracy(spark, medium, job, label, least):
     found = job(spark, medium).join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id").where("held_out").toPandas()
