@@ -21,7 +21,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate
+from itertools import accumulate, chain
 from operator import add
 from typing import NamedTuple
 from uuid import uuid4
@@ -42,6 +42,8 @@ CHUNK_BYTES = 1 << 16
 FAN_IN = 16
 CACHE_PIECES = 300_000
 BLOCK_LINKS = 1 << 21
+#: Texts whose unknown pieces are encoded together.
+TEXTS_AT_ONCE = 32
 
 Tokens = list[tuple[int, int]]  # id and last byte of each
 
@@ -135,6 +137,10 @@ class PieceAligner(dict):
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
         self.size_b = list(map(len, self.bytes_b))
+        self.sizes_a = np.zeros(max(self.size_a) + 1, np.int64)
+        self.sizes_a[list(self.size_a)] = list(self.size_a.values())
+        self.sizes_b = np.array(self.size_b)
+        self.written = [f"{i}{mark}" for i in range(max(len(self.sizes_a), len(self.sizes_b))) for mark in ",|;\n"]
         self.older: dict[str, Aligned | None] = {}
 
     def tokens(self, pieces: list[str]) -> Iterator[tuple[Tokens, Tokens] | None]:
@@ -146,7 +152,48 @@ class PieceAligner(dict):
             same = ends[0][-1] == len(data) and b"".join([self.bytes_b[i] for i in ids_b]) == data
             yield (list(zip(ids_a, ends[0])), list(zip(ids_b, ends[1]))) if same else None
 
-    def learn(self, pieces: Iterable[str]) -> None:
+    def aligned(self, pieces: list[str]) -> Iterator[tuple[str, Aligned | None]]:
+        """Each piece with the aligned tokens of a space and the piece, in any order.
+
+        Pieces that end in a visible character are encoded as one text.
+        """
+        visible, others = [], []
+        for p in pieces:
+            (visible if p and not p[-1].isspace() else others).append(p)
+        known, ids_b, sizes = [], [], []
+        for piece, ids in zip(visible, self.b.encode(visible, num_threads=1) if visible else []):
+            data = (" " + piece).encode()
+            if b"".join([self.bytes_b[i] for i in ids]) == data:
+                known.append(piece)
+                ids_b += ids
+                sizes.append(len(data))
+            else:
+                yield piece, None
+        if known:
+            a, b = np.array(self.a.encode(" " + " ".join(known), add_special_tokens=False).ids), np.array(ids_b)
+            yield from zip(known, self._close_all(a, b, np.cumsum(sizes)))
+        yield from zip(others, (tokens and close(*tokens) for tokens in self.tokens(others)) if others else [])
+
+    def _close_all(self, a: np.ndarray, b: np.ndarray, pieces: np.ndarray) -> Iterator[Aligned]:
+        """What :func:`close` gives for each of many pieces, from all their ids and the last byte of each piece."""
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        ends = np.union1d(ends_a, ends_b)
+        at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        links = (a[at_a] << 32 | b[at_b]).tobytes()
+        cuts = ends[ends_a[at_a] == ends_b[at_b]]
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        # the mark after an id: "," within a group's ids, "|" and ";" after the last of either, a line feed after a piece
+        mark_a = (ends_a == cuts[group_a]).astype(np.int64)
+        mark_b = np.where(ends_b == cuts[group_b], 2 + np.isin(ends_b, pieces), 0)
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        ids = np.concatenate((4 * a + mark_a, 4 * b + mark_b))[order]
+        groups = "".join(map(self.written.__getitem__, ids.tolist())).split("\n")
+        upto = [np.searchsorted(x, pieces, "right") for x in (ends, ends_a, ends_b, cuts)]
+        high = (8 * upto[0]).tolist()
+        numbers = (np.diff(x, prepend=0).tolist() for x in upto[1:])
+        return (Aligned(g, links[i:j], *n) for g, i, j, *n in zip(groups, [0, *high], high, *numbers))
+
+    def learn(self, pieces: list[str]) -> None:
         """Makes sure that all these pieces are known."""
         new = list({p for p in pieces if p not in self})
         if len(self) + len(new) > CACHE_PIECES:
@@ -155,15 +202,19 @@ class PieceAligner(dict):
             new = list(set(pieces))
         self.update((p, self.older[p]) for p in new if p in self.older)
         new = [p for p in new if p not in self.older]
-        if new:
-            self.update(zip(new, (tokens and close(*tokens) for tokens in self.tokens(new))))
+        self.update(self.aligned(new))
+
+    def texts(self, texts: Iterable[str | None]) -> Iterator[Aligned | None]:
+        """Whole texts, each after a space; None for null and empty ones."""
+        split = [pieces_of(text) if text else [] for text in texts]
+        self.learn(list(chain.from_iterable(split)))
+        for pieces in split:
+            parts = list(map(self.__getitem__, pieces))
+            yield None if None in parts or not parts else joined(parts)
 
     def text(self, text: str) -> Aligned | None:
         """A whole text after a space."""
-        pieces = pieces_of(text)
-        self.learn(pieces)
-        parts = list(map(self.__getitem__, pieces))
-        return None if None in parts else joined(parts)
+        return next(self.texts([text]))
 
     def fragment(self, text: str, at: int, low: int, high: int) -> Fragment | None:
         """The tokens that end after byte ``low`` and up to ``high``, for a space and a text that begin at byte ``at``."""
@@ -318,9 +369,8 @@ def align_texts(docs: DataFrame, first: str, second: str, id_column: str = "doc_
 
     def encode(batches):
         aligner = aligner_of(first, second)
-        texts = ((i, t) for b in batches for at in range(0, b.num_rows, 256)
-                 for i, t in zip(*(c.to_pylist() for c in b.slice(at, 256).columns)))
-        yield from _blocks((i, aligner.text(t) if t else None) for i, t in texts)
+        parts = (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE))
+        yield from _blocks(x for p in parts for x in zip(p.column("id").to_pylist(), aligner.texts(p.column("text").to_pylist())))
 
     def finish(batches):
         texts = ((i.as_py(), pickle.loads(d.as_py())) for b in batches for i, d in zip(*b.columns))

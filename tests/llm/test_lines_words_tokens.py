@@ -167,3 +167,11 @@ def test_fragments_compose_in_any_order(aligner):
                 at = rng.randrange(len(parts) - 1)
                 parts[at:at + 2] = [parts[at] + parts[at + 1]]
             assert parts[0].whole() == whole
+
+
+@needs_tokenizers
+def test_pieces_encoded_together_are_those_encoded_alone(aligner):
+    rng = random.Random(5)
+    pieces = list({p for t in [*filter(None, ODD), invented(rng, 500), "end "] for p in alignment.pieces_of(t)})
+    alone = {p: tokens and alignment.close(*tokens) for p, tokens in zip(pieces, aligner.tokens(pieces))}
+    assert dict(aligner.aligned(pieces)) == alone and "" in alone
