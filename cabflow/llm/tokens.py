@@ -120,7 +120,7 @@ def _files(root: str) -> tuple[pafs.FileSystem, str]:
 
 
 def _write_part(texts: Iterator[tuple[int, str]], fs: pafs.FileSystem, path: str, encoder: PieceEncoder,
-                length: int, end_id: int, rows: int = 2048) -> tuple[int, int]:
+                length: int, end_id: int, rows: int = 256) -> tuple[int, int]:
     """Writes one file and its list of texts; gives the number of texts and of tokens.
 
     Both are written under other names and moved when complete, so that a

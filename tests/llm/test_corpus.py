@@ -12,6 +12,8 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.fs as pafs
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,19 @@ def test_token_files_round_trip(docs, empty, texts):
     assert tokens.tokenize(empty, TOKENIZER).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
+def test_token_files_are_written_in_small_batches(scratch_dir):
+    """A writer holds a batch several times over, so batches must not grow with the file."""
+    texts = iter([(1, "a b " * 400_000)])
+    path = f"{scratch_dir}/part-0.arrow"
+    _, n_tokens = tokens._write_part(texts, pafs.LocalFileSystem(), path, tokens.encoder_of(TOKENIZER), 2048, 0)
+    with pa.memory_map(path) as f:
+        file = pa.ipc.open_file(f)
+        batches = [file.get_batch(i) for i in range(file.num_record_batches)]
+        assert sum(b.column("mask").flatten().true_count for b in batches) == n_tokens > 800_000
+        assert max(b.nbytes for b in batches) < 1_200_000
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_shingle_join_equals_brute_force(spark, docs, empty, texts, size, percent):
     rng = random.Random(4)
