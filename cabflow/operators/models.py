@@ -60,7 +60,7 @@ def standardize(df: DataFrame, group: str = "service", cols: Sequence[str] = FEA
     fitted = train.groupBy(group).agg(
         *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in cols])
-    joined = df.join(fitted, group, "left")
+    joined = df.join(F.broadcast(fitted), group, "left")  # one row per group; a shuffle would put a group in one task
     z = F.array(*[F.when(F.col(f"_s_{c}") > 0, (F.col(c).cast("double") - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
                   .otherwise(F.lit(0.0)) for c in cols])
     return joined.withColumn("z", z).drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])

@@ -32,26 +32,24 @@ def standardize_demand_features(spark: SparkSession, root: str) -> DataFrame:
     return models.standardize(split).select(*models.KEY, "is_test", "trip_count", "z")
 
 
-def _groups(split: DataFrame, with_global: bool):
-    services = sorted(r[0] for r in split.select("service").distinct().collect())
-    out = [(s, split.where(F.col("service") == s)) for s in services]
-    if with_global:
-        out.append((GLOBAL, split))
-    return out
-
-
 def _scores(spark: SparkSession, root: str, model_names, with_global: bool) -> list[tuple]:
     """Fits every model on every group, several at a time: a single fit is many short jobs that leave most cores idle.
 
-    The table is stored first, in as many files as its size asks for, so that no fit runs over hundreds of empty partitions.
+    The scaled table is stored first, in as many files as its size asks for, so that no fit runs over hundreds of empty
+    partitions, and the many plans of a fit begin at a file. The driver keeps every plan, and tasks report on each step of theirs.
     """
     path = dataset_path(spark, root, "demand_split")
     write_parquet(models.split_train_test(demand_features(spark, root)), path)
-    split = spark.read.parquet(path)
-    tasks = []
-    for name, group in _groups(split, with_global):
-        scaled = models.standardize(group.withColumn("_g", F.lit(name)), group="_g").drop("_g")
-        tasks += [(name, model, scaled) for model in model_names]
+    rows = spark.read.parquet(path)
+    names = sorted(r[0] for r in rows.select("service").distinct().collect())
+    grouped = rows.withColumn("_group", F.col("service"))
+    if with_global:
+        names.append(GLOBAL)
+        grouped = grouped.union(rows.withColumn("_group", F.lit(GLOBAL)))
+    path = dataset_path(spark, root, "demand_scaled")
+    write_parquet(models.standardize(grouped, group="_group"), path)
+    scaled = spark.read.parquet(path)
+    tasks = [(name, model, scaled.where(F.col("_group") == name).drop("_group")) for name in names for model in model_names]
 
     def fit(task):
         name, model, scaled = task

@@ -71,3 +71,19 @@ def test_demand_features_means_and_year(spark):
             + ", ".join(f"{c} boolean" for c in models.POI_FLAG_COLUMNS))
     row, = models.demand_features(spark.createDataFrame(rows, cols)).collect()
     assert (row.pickup_date, row.trip_count, row.trip_distance) == (dt.date(2024, 1, 1), 2, 2.0)
+
+
+def test_fits_start_from_stored_rows(spark, small, monkeypatch):
+    """A fit runs many plans, so none of them may repeat the joins that scale its rows."""
+    from cabflow.plans import demand
+    given = {}
+
+    def note(df, model):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return {"plan": plan, "rows": df.count()}
+
+    monkeypatch.setattr(demand.models, "fit_and_score", note)
+    for name, _, found in demand._scores(spark, small, ["linear"], True):
+        assert "Join" not in found["plan"] and "Aggregate" not in found["plan"]
+        given[name] = found["rows"]
+    assert given.pop(demand.GLOBAL) == sum(given.values()) > 0
