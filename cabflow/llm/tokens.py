@@ -32,7 +32,8 @@ from cabflow.llm.store import read, scratch, stored
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-CACHE_PIECES = 1_200_000
+#: Known pieces take about 110 MB of each Python worker; a dict of more than 699,050 entries doubles its table.
+CACHE_PIECES = 690_000
 
 
 def _byte_letters() -> dict[int, str]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cabflow.llm import (
-    backoff, decontaminate, language, mixing, neighbours, ngram_join, quality, shards, tokens, toxicity,
+    backoff, decontaminate, language, mixing, neighbours, ngram_join, quality, shards, store, tokens, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, source string, size string, n string, shard string"
@@ -130,6 +130,20 @@ def test_token_files_are_written_in_small_batches(scratch_dir):
         assert max(b.nbytes for b in batches) < 1_200_000
 
 
+def test_texts_reach_python_in_small_batches(spark, small):
+    """Texts are long, and several batches of them are in memory at a time."""
+    before = spark.conf.get(store.BATCH_ROWS)
+    try:
+        for given, most in (("10000", 2000), ("0", 2000), ("500", 500)):
+            spark.conf.set(store.BATCH_ROWS, given)
+            store.read(spark, small, "documents")
+            sizes = spark.range(0, 5000, 1, 1).mapInArrow(
+                lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+            assert max(r.n for r in sizes.collect()) == most
+    finally:
+        spark.conf.set(store.BATCH_ROWS, before)
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_shingle_join_equals_brute_force(spark, docs, empty, texts, size, percent):
     rng = random.Random(4)
