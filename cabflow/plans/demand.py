@@ -35,8 +35,9 @@ def standardize_demand_features(spark: SparkSession, root: str) -> DataFrame:
 def _scores(spark: SparkSession, root: str, model_names, with_global: bool) -> list[tuple]:
     """Fits every model on every group, several at a time: a single fit is many short jobs that leave most cores idle.
 
-    The scaled table is stored first, in as many files as its size asks for, so that no fit runs over hundreds of empty
-    partitions, and the many plans of a fit begin at a file. The driver keeps every plan, and tasks report on each step of theirs.
+    The scaled table is stored first, each group in a folder of its own with as many files as its size asks for, so that no
+    fit runs over partitions without rows of its group, and the many plans of a fit begin at a file. The driver keeps every
+    plan, and each task of the thousands of jobs of a fit reports to it.
     """
     path = dataset_path(spark, root, "demand_split")
     write_parquet(models.split_train_test(demand_features(spark, root)), path)
@@ -47,7 +48,7 @@ def _scores(spark: SparkSession, root: str, model_names, with_global: bool) -> l
         names.append(GLOBAL)
         grouped = grouped.union(rows.withColumn("_group", F.lit(GLOBAL)))
     path = dataset_path(spark, root, "demand_scaled")
-    write_parquet(models.standardize(grouped, group="_group"), path)
+    write_parquet(models.standardize(grouped, group="_group"), path, partition_by=["_group"])
     scaled = spark.read.parquet(path)
     tasks = [(name, model, scaled.where(F.col("_group") == name).drop("_group")) for name in names for model in model_names]
 

@@ -87,3 +87,15 @@ def test_fits_start_from_stored_rows(spark, small, monkeypatch):
         assert "Join" not in found["plan"] and "Aggregate" not in found["plan"]
         given[name] = found["rows"]
     assert given.pop(demand.GLOBAL) == sum(given.values()) > 0
+
+
+def test_fits_read_only_their_group(spark, small, monkeypatch):
+    """A fit has thousands of jobs, so none of their tasks may be spent on files of other groups."""
+    from cabflow.plans import demand
+
+    def note(df, model):
+        return {"plan": df._jdf.queryExecution().executedPlan().toString()}
+
+    monkeypatch.setattr(demand.models, "fit_and_score", note)
+    for name, _, found in demand._scores(spark, small, ["boosted"], True):
+        assert "(_group#" in found["plan"].split("PartitionFilters: ")[1].split("]")[0] and f"= {name})" in found["plan"]
